@@ -60,3 +60,8 @@ def seconds_of_day_index(ts: Column | str) -> Column:
     ts = F.col(ts) if isinstance(ts, str) else ts
     days = F.datediff(F.to_date(ts), F.lit("1970-01-01").cast("date")).cast("long")
     return days * 86400 + F.hour(ts) * 3600 + F.minute(ts) * 60 + F.floor(F.second(ts)).cast("long")
+
+
+def ntz_literal(value) -> Column:
+    """A zone-less timestamp literal; built from text so no zone is applied."""
+    return F.lit(value.isoformat(sep=" ")).cast("timestamp_ntz")

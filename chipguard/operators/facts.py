@@ -18,7 +18,7 @@ import datetime as _dt
 from pyspark.sql import DataFrame, Window, functions as F
 
 from chipguard.config import DEFAULT_CONFIG, SpcConfig
-from chipguard.functions.keys import bucket_start, metric_pk
+from chipguard.functions.keys import bucket_start, metric_pk, ntz_literal
 from chipguard.functions.rounding import exact_mean_parts, exact_mean_value
 from chipguard.schemas import FACT_COLUMNS, FACT_SCHEMA, FACT_TEXT_LIMITS, GRAIN
 
@@ -31,7 +31,7 @@ def run_time(now: _dt.datetime | None = None):
     """The write time stamped into fact rows: a fixed value or the session's local time."""
     if now is None:
         return F.localtimestamp()
-    return F.lit(now).cast("timestamp_ntz")
+    return ntz_literal(now)
 
 
 def facts_unchecked(scored: DataFrame, cfg: SpcConfig = DEFAULT_CONFIG, unit: str = "minute",
