@@ -7,6 +7,8 @@ points a scheduler or a notebook calls.
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
 
 from chipguard.config import DEFAULT_CONFIG
@@ -14,10 +16,16 @@ from chipguard.operators import facts as _facts
 from chipguard.operators import quality as _quality
 from chipguard.operators import runs as _runs
 from chipguard.operators import scoring as _scoring
+from chipguard.plans import refresh as _refresh
 from chipguard.plans import reports as _reports
-from chipguard.sources.tables import read_facts, read_raw
+from chipguard.sources import csv_export as _export
+from chipguard.sources import csv_lines as _csv
+from chipguard.sources import ingest as _ingest
+from chipguard.sources.tables import LATE_TABLE, read_facts, read_lines, read_raw
+from chipguard.workspace import new_workspace
 
 CFG = DEFAULT_CONFIG
+_log = logging.getLogger("chipguard")
 
 
 # Scoring and facts over the landing log.
@@ -156,3 +164,39 @@ def top_noisy_series(spark: SparkSession, root: str) -> DataFrame:
 
 def version_mix_by_date(spark: SparkSession, root: str) -> DataFrame:
     return _reports.version_mix_by_date(read_facts(spark, root))
+
+
+# Deliveries and landing.
+def csv_delivery_ingest(spark: SparkSession, root: str) -> DataFrame:
+    """Parse delivered CSV lines, quarantine malformed ones and replace the
+    landing table with the well-formed rows; returns the landing table."""
+    ws = new_workspace(spark, "csv_delivery_ingest")
+    result = _ingest.ingest_lines(spark, read_lines(spark, root), f"{ws}/landing", f"{ws}/quarantine")
+    _log.info("loaded %d rows in %.2f s (%.0f rows/s)", result.load.rows, result.load.seconds,
+              result.load.rows_per_sec)
+    return result.landing
+
+
+def csv_quarantine(spark: SparkSession, root: str) -> DataFrame:
+    return _csv.quarantine(read_lines(spark, root))
+
+
+def delivery_file_report(spark: SparkSession, root: str) -> DataFrame:
+    return _csv.delivery_file_report(read_lines(spark, root))
+
+
+def resent_files(spark: SparkSession, root: str) -> DataFrame:
+    return _csv.resent_files(read_lines(spark, root))
+
+
+def landing_csv_export(spark: SparkSession, root: str) -> DataFrame:
+    """Write the landing log as headed CSV files and read them back."""
+    path = new_workspace(spark, "landing_csv_export") + "/csv"
+    _export.export_csv(read_raw(spark, root), path)
+    return _export.read_csv_export(spark, path)
+
+
+def upsert_change_summary(spark: SparkSession, root: str) -> DataFrame:
+    """Per date, how many fact keys of the late delivery would be inserted or updated."""
+    source = _facts.minute_facts(_scoring.score_readings(read_raw(spark, root, LATE_TABLE), CFG), CFG)
+    return _refresh.upsert_change_summary(source, read_facts(spark, root))

@@ -114,3 +114,18 @@ def upsert_change_summary(source_facts: DataFrame, stored: DataFrame) -> DataFra
         F.count_if(F.col("_pk").isNull()).alias("inserted"),
         F.count_if(F.col("_pk").isNotNull()).alias("updated"),
     ).orderBy("window_date")
+
+
+# Reference SQL (DuckDB) for the change summary of the late delivery.
+UPSERT_CHANGE_SUMMARY_SQL = """
+WITH k AS (
+  SELECT DISTINCT
+    md5(machine_id || channel_id || coalesce(test_station, 'NA') || coalesce(lot_id, 'NA')
+        || strftime(date_trunc('minute', CAST(timestamp AS TIMESTAMP)), '%Y-%m-%d %H:%M:%S')) AS metric_pk,
+    CAST(CAST(timestamp AS TIMESTAMP) AS DATE) AS window_date,
+    date_trunc('minute', CAST(timestamp AS TIMESTAMP)) AS m, machine_id, test_station, channel_id, lot_id
+  FROM late_raw_logs
+), f AS (SELECT DISTINCT metric_pk AS pk FROM fct_machine_metrics)
+SELECT window_date, count(*) FILTER (WHERE pk IS NULL) AS inserted, count(*) FILTER (WHERE pk IS NOT NULL) AS updated
+FROM k LEFT JOIN f ON k.metric_pk = f.pk GROUP BY window_date ORDER BY window_date
+"""
