@@ -200,3 +200,31 @@ def upsert_change_summary(spark: SparkSession, root: str) -> DataFrame:
     """Per date, how many fact keys of the late delivery would be inserted or updated."""
     source = _facts.minute_facts(_scoring.score_readings(read_raw(spark, root, LATE_TABLE), CFG), CFG)
     return _refresh.upsert_change_summary(source, read_facts(spark, root))
+
+
+# Control-chart analytics.
+def control_limits_phase1(spark: SparkSession, root: str) -> DataFrame:
+    from chipguard.operators.limits import control_limits
+    return control_limits(read_raw(spark, root), CFG)
+
+
+def flag_threshold_tuning(spark: SparkSession, root: str) -> DataFrame:
+    from chipguard.operators.tuning import threshold_grid
+    return threshold_grid(read_raw(spark, root), CFG)
+
+
+def approx_voltage_quantiles(spark: SparkSession, root: str) -> DataFrame:
+    from chipguard.operators.sketches import voltage_quantiles
+    return voltage_quantiles(read_raw(spark, root), CFG)
+
+
+def approx_distinct_units(spark: SparkSession, root: str) -> DataFrame:
+    from chipguard.operators.sketches import distinct_units
+    return distinct_units(read_raw(spark, root))
+
+
+def anomaly_label_classifier(spark: SparkSession, root: str) -> DataFrame:
+    """Train on the landing log's labels, then label the late delivery."""
+    from chipguard.operators.classifier import label_delivery, train_label_model
+    model = train_label_model(read_raw(spark, root), CFG)
+    return label_delivery(model, read_raw(spark, root, LATE_TABLE), CFG)
