@@ -27,6 +27,7 @@ from chipguard.schemas import SERIES_KEY
 
 SEQ = "seq"
 _BLOCK, _RANK, _COUNT, _OFFSET = "_blk", "_blk_rank", "_blk_n", "_blk_offset"
+_KEY, _OKEY = "_blk_key", "_blk_okey"
 _CHUNK, _ROLE = "_chunk", "_role"
 
 
@@ -39,22 +40,20 @@ def number_readings(df: DataFrame, ts: str = "timestamp", series: list[str] | No
     """
     series = list(series or SERIES_KEY)
     tiebreak = list(tiebreak or [])
+    # The (series, block) key is one struct: struct equality matches NULL
+    # fields, so the offset join can use plain equality and keep the rank
+    # window's partitioning instead of shuffling every reading again.
     with_block = df.withColumn(_BLOCK, F.floor(seconds_of_day_index(ts) / F.lit(block_seconds)).cast("long"))
+    with_block = with_block.withColumn(_KEY, F.struct(*series, _BLOCK))
     ranked = with_block.withColumn(
-        _RANK, F.row_number().over(Window.partitionBy(*series, _BLOCK).orderBy(ts, *tiebreak)))
+        _RANK, F.row_number().over(Window.partitionBy(_KEY).orderBy(ts, *tiebreak)))
     counts = with_block.groupBy(*series, _BLOCK).agg(F.count(F.lit(1)).alias(_COUNT))
     before = Window.partitionBy(*series).orderBy(_BLOCK).rowsBetween(Window.unboundedPreceding, -1)
-    offsets = counts.select(*series, _BLOCK,
+    offsets = counts.select(F.struct(*series, _BLOCK).alias(_OKEY),
                             F.coalesce(F.sum(_COUNT).over(before), F.lit(0)).cast("long").alias(_OFFSET))
-    offsets = offsets.select(*[F.col(c).alias(f"_o{c}") for c in series], F.col(_BLOCK).alias("_o_blk"), _OFFSET)
-    cond = None
-    for c in series + [_BLOCK]:
-        right = f"_o{c}" if c != _BLOCK else "_o_blk"
-        e = ranked[c].eqNullSafe(offsets[right])
-        cond = e if cond is None else cond & e
-    joined = ranked.join(offsets, cond, "inner")
+    joined = ranked.join(offsets, ranked[_KEY] == offsets[_OKEY], "inner")
     out = joined.withColumn(SEQ, F.col(_OFFSET) + F.col(_RANK) - 1)
-    return out.drop(_BLOCK, _RANK, _OFFSET, "_o_blk", *[f"_o{c}" for c in series])
+    return out.drop(_BLOCK, _RANK, _OFFSET, _KEY, _OKEY)
 
 
 @dataclass
