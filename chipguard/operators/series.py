@@ -56,6 +56,13 @@ def number_readings(df: DataFrame, ts: str = "timestamp", series: list[str] | No
     return out.drop(_BLOCK, _RANK, _OFFSET, _KEY, _OKEY)
 
 
+def has_long_series(df: DataFrame, series: list[str], limit: int) -> bool:
+    """Whether some series holds more than `limit` readings (one small
+    aggregation: counts are combined map-side, one row per series)."""
+    largest = df.groupBy(*series).agg(F.count(F.lit(1)).alias("_n")).agg(F.max("_n")).first()[0]
+    return largest is not None and largest > limit
+
+
 @dataclass
 class SeriesFrames:
     """Rows prepared for series windows, and the window to use on them."""
@@ -80,7 +87,7 @@ def series_frames(df: DataFrame, cfg: SpcConfig, ts: str = "timestamp",
     series = list(series or SERIES_KEY)
     tiebreak = [c for c in (tiebreak if tiebreak is not None else df.columns)
                 if c not in series and c != ts]
-    if cfg.chunk_rows is None:
+    if cfg.chunk_rows is None or (cfg.chunk_check and not has_long_series(df, series, cfg.chunk_rows)):
         prepared = df.withColumn(_ROLE, F.lit(0)).withColumn(_CHUNK, F.lit(0))
         if keep_seq:
             prepared = prepared.withColumn(
