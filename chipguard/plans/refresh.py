@@ -10,7 +10,6 @@ time, oldest first, and resumes after a stop at the first date not done.
 from __future__ import annotations
 
 import datetime as _dt
-import json
 from dataclasses import dataclass
 from typing import Callable
 
@@ -55,17 +54,17 @@ def backfill_by_date(spark: SparkSession, raw: DataFrame, store: FactStore, stat
     Readings are scored once over the whole log, so a reading near a date
     boundary sees its true neighbours, and the scored readings are written
     partitioned by date under `state_path`. Each date's facts then come from
-    its own partition. `state_path/done.json` lists finished dates; a rerun
+    its own partition. `state_path/done/<date>` marks each finished date; a rerun
     skips them and continues with the first date not done.
     """
     fs = _Fs(spark, state_path)
     scored_path = f"{state_path}/scored"
-    done_path = f"{state_path}/done.json"
+    done_path = f"{state_path}/done"
     if not fs.exists(f"{scored_path}/_SUCCESS"):
         scored = score_readings(raw, cfg).withColumn("reading_date", F.to_date("timestamp"))
         (scored.repartitionByRange("reading_date", "machine_id", "timestamp")
          .write.mode("overwrite").partitionBy("reading_date").parquet(scored_path))
-    done = json.loads(fs.read_text(done_path)) if fs.exists(done_path) else []
+    done = [n for n in fs.list_names(done_path) if ".tmp-" not in n]
     prefix = "reading_date="
     dates = sorted(n[len(prefix):] for n in fs.list_names(scored_path) if n.startswith(prefix))
     finished = []
@@ -75,7 +74,7 @@ def backfill_by_date(spark: SparkSession, raw: DataFrame, store: FactStore, stat
         day = spark.read.parquet(scored_path).where(F.col("reading_date") == F.lit(d).cast("date"))
         store.upsert(minute_facts(day.drop("reading_date"), cfg, now=now), now=now)
         done.append(d)
-        fs.write_text(done_path, json.dumps(done))
+        fs.write_text(f"{done_path}/{d}", "")
         finished.append(d)
         if on_date is not None:
             on_date(d)
