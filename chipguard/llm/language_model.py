@@ -106,6 +106,30 @@ def seat_spelling(counts: np.ndarray, parents: list[np.ndarray], rng: np.random.
     return predictions
 
 
+@dataclass
+class Spelling:
+    """log10 probabilities of bytes after contexts; contexts never seen share the row of their parent."""
+
+    row: np.ndarray
+    table: np.ndarray
+
+    @classmethod
+    def of(cls, predictions: np.ndarray, seen: np.ndarray) -> Spelling:
+        context = np.arange(len(predictions))
+        unseen, parent = context[~seen], context[~seen] % (len(predictions) // CLASSES)
+        alike = np.zeros(len(predictions) // CLASSES, np.int64)
+        alike[parent] = unseen
+        context[unseen] = alike[parent]
+        kept, row = np.unique(context, return_inverse=True)
+        return cls(row.astype(np.int32), np.log10(np.maximum(predictions[kept], 1e-30)).astype(np.float32))
+
+    def drawn(self, words: list[bytes], distinct: int) -> np.ndarray:
+        """The probability that the parent draws each word, where `distinct` words are known."""
+        cell, word = spelled(words)
+        logs = self.table.ravel()[self.row[cell >> 8].astype(np.int64) * 256 + (cell & 255)]
+        return 0.5 * 10 ** np.bincount(word, logs, len(words)) + 0.5 / (distinct + 1)
+
+
 @dataclass
 class WordModel:
     """`words` (word, n, logp) is distributed; the rest is bounded. `logp` is the log10 probability of a known word."""
@@ -113,7 +137,7 @@ class WordModel:
     words: DataFrame
     tokens: int
     distinct: int
-    spelling: np.ndarray
+    spelling: Spelling
     #: Share of the probability that goes to the parent.
     new_word: float
 
@@ -123,12 +147,6 @@ class WordModel:
         return dict(zip(top["word"].to_pylist(), zip(top["n"].to_pylist(), top["logp"].to_pylist())))
 
 
-def _from_parent(words: list[bytes], table: np.ndarray, distinct: int) -> np.ndarray:
-    """The probability that the parent draws each word, given log10 probabilities of bytes in contexts."""
-    cell, word = spelled(words)
-    return 0.5 * 10 ** np.bincount(word, table[cell], len(words)) + 0.5 / (distinct + 1)
-
-
 def _word_batches(batches: Iterator[pa.RecordBatch], size: int = 200_000) -> Iterator[tuple[list[bytes], np.ndarray]]:
     """About `size` (word, n) rows at a time."""
     words, counts = [], []
@@ -165,22 +183,21 @@ def learn_words(docs: DataFrame, sweeps: int = 4, burn_in: int = 2, seed: int =
     """Learns from every text in `docs`. An empty table gives a model in which all bytes are equally likely."""
     counts = checkpointed(count_words(docs))
     tokens, distinct = counts.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("*")).first()
+    context = counts.sparkSession.sparkContext
     rng = np.random.default_rng(seed)
     predictions = [np.full((CLASSES ** k, 256), 1 / 256, np.float32) for k in range(ORDER + 1)]
-    spelling, tables, held, kept = predictions[-1], float(distinct), 0.0, np.zeros_like(predictions[-1])
-
-    def log_table(p: np.ndarray) -> np.ndarray:
-        return np.log10(np.maximum(p, 1e-30)).ravel().astype(np.float32)
+    tables, held, kept, seen = float(distinct), 0.0, np.zeros_like(predictions[-1]), np.zeros(CLASSES ** ORDER, bool)
+    spelling = Spelling.of(predictions[-1], seen)
 
     for sweep in range(sweeps if tokens else 0):
-        shared = counts.sparkSession.sparkContext.broadcast((log_table(spelling), STRENGTH + DISCOUNT * tables))
+        shared = context.broadcast((spelling, STRENGTH + DISCOUNT * tables))
 
         def seated(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            table, strength = shared.value
+            spelling, strength = shared.value
             draw = np.random.default_rng([seed, sweep, TaskContext.get().partitionId()])
             cells, opened = np.zeros(CLASSES ** ORDER * 256, np.int64), 0
             for words, n in _word_batches(batches):
-                t = seat(n, strength * _from_parent(words, table, distinct), draw)
+                t = seat(n, strength * spelling.drawn(words, distinct), draw)
                 cell, word = spelled(words)
                 cells += np.bincount(cell, t[word], len(cells)).astype(np.int64)
                 opened += int(t.sum())
@@ -189,32 +206,33 @@ def learn_words(docs: DataFrame, sweeps: int = 4, burn_in: int = 2, seed: int =
 
         # At most one row for each byte of each context.
         found = counts.mapInArrow(seated, "cell long, n long").groupBy("cell").agg(F.sum("n").alias("n")).toArrow()
+        shared.destroy()
         cell, n = found["cell"].to_numpy(), found["n"].to_numpy()
         tables = float(n[cell < 0].sum())
         customers = np.zeros(CLASSES ** ORDER * 256, np.int64)
         customers[cell[cell >= 0]] = n[cell >= 0]
         predictions = seat_spelling(customers, predictions, rng)
-        spelling = predictions[-1]
+        seen = customers.reshape(-1, 256).any(1)
+        spelling = Spelling.of(predictions[-1], seen)
         if sweep >= burn_in:
-            kept += spelling
+            kept += predictions[-1]
             held += tables
     if tokens:
         samples = max(1, sweeps - burn_in)
-        spelling, tables = kept / samples, held / samples
+        spelling, tables = Spelling.of(kept / samples, seen), held / samples
 
-    strength, table = STRENGTH + DISCOUNT * tables, log_table(spelling)
-    shared_last = counts.sparkSession.sparkContext.broadcast(table)
+    strength = STRENGTH + DISCOUNT * tables
 
     def valued(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         draw = np.random.default_rng([seed, sweeps, TaskContext.get().partitionId()])
         for words, n in _word_batches(batches):
-            new = strength * _from_parent(words, shared_last.value, distinct)
+            new = strength * spelling.drawn(words, distinct)
             opened = sum(seat(n, new, draw) for _ in range(2)) / 2
             logp = np.log10((n - DISCOUNT * opened + new) / (STRENGTH + tokens))
             yield pa.RecordBatch.from_arrays([pa.array(words, pa.binary()), pa.array(n), pa.array(logp)], names=["word", "n", "logp"])
 
     words = checkpointed(counts.mapInArrow(valued, "word binary, n long, logp double"))
-    return WordModel(words, tokens, distinct, table, strength / (STRENGTH + tokens))
+    return WordModel(words, tokens, distinct, spelling, strength / (STRENGTH + tokens))
 
 
 def score_texts(docs: DataFrame, model: WordModel, common_words: int = 200_000) -> DataFrame:
@@ -233,7 +251,7 @@ def score_texts(docs: DataFrame, model: WordModel, common_words: int = 200_000)
     schema = f"row long, doc_id {id_type(docs)}, word binary, tokens long, n long, known long, base double, logp double"
 
     def looked_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        known, table = common.value
+        known, spelling = common.value
         row = TaskContext.get().partitionId() << 33
         for doc_ids, texts in slices(batches):
             index, codes, sizes = WordIndex(), [], []
@@ -259,7 +277,7 @@ def score_texts(docs: DataFrame, model: WordModel, common_words: int = 200_000)
                 rare, which = np.unique(pair % len(found), return_inverse=True)
                 names = list(index)
                 words = [names[i] for i in rare.tolist()]
-                guess = np.log10(new_word * _from_parent(words, table, distinct))
+                guess = np.log10(new_word * spelling.drawn(words, distinct))
                 zero = np.zeros(len(pair))
                 yield pa.RecordBatch.from_arrays(
                     [pa.array(row + pair // len(found)), pa.nulls(len(pair), doc_ids.type), pa.array(words, pa.binary()).take(pa.array(which)),
