@@ -42,27 +42,24 @@ def as_text(sketch: Column) -> Column:
     return F.array_join(F.transform(sketch, lambda h: F.lower(F.lpad(F.hex(h), 16, "0"))), "")
 
 
-def with_next(rows: DataFrame, columns: list[str], docs_per_range: int = 256) -> DataFrame:
-    """Adds `next_<column>` from the document with the next smaller `doc_id`; the greatest follows the least.
+#: At most about so many ranges, so that the list of them can be sent to every executor.
+MAX_RANGES = 100_000
 
-    Ids are cut into short ranges, and each range also gets a copy of the first
-    document of the range below, so no task orders more than a few documents. Of
-    repeated ids, rows follow each other by `text`. Rows without an id follow only
-    each other, and the last of them gets nulls.
+
+def in_ranges(rows: DataFrame, docs_per_range: int = 256) -> DataFrame:
+    """Cuts documents into short ranges of `doc_id`, so that neighbours can be found without one global order.
+
+    Adds `_range` and `_copy`. Each range also gets a copy of the first document, in
+    descending order, of the range below it; the least range gets that of the greatest.
     """
     low, high, n = rows.agg(F.min("doc_id"), F.max("doc_id"), F.count("doc_id")).first()
-    width = max(1, docs_per_range * (high - low + 1) // n) if n else 1
+    width = max(1, max(docs_per_range, n // MAX_RANGES) * (high - low + 1) // n) if n else 1
     ranged = rows.withColumn("_range", F.floor((F.col("doc_id") - F.lit(low or 0)) / width)).withColumn("_copy", F.lit(False))
-    # One row per range. The greatest range's first document goes to the least range.
     tops = ranged.where("doc_id is not null").groupBy("_range").agg(F.max("doc_id").alias("doc_id"))
     order = Window.orderBy("_range")
     above = tops.select("doc_id", F.coalesce(F.lead("_range").over(order), F.min("_range").over(
-        order.rowsBetween(Window.unboundedPreceding, 0))).alias("_above"))
-    copies = rows.join(above, "doc_id").select(*rows.columns, F.col("_above").alias("_range"), F.lit(True).alias("_copy"))
-    follow = Window.partitionBy("_range").orderBy("_copy", F.desc("doc_id"), "text")
-    return (ranged.unionByName(copies)
-            .select("*", *[F.lead(c).over(follow).alias(f"next_{c}") for c in columns])
-            .where(~F.col("_copy")).drop("_range", "_copy"))
+        order.rowsBetween(Window.unboundedPreceding, 0))).alias("_range"))
+    return ranged.unionByName(rows.join(F.broadcast(above), "doc_id").withColumn("_copy", F.lit(True)))
 
 
 def fingerprint_with_edits(docs: DataFrame, shingle: int = 5, one_in: int = 4) -> DataFrame:
@@ -73,10 +70,16 @@ def fingerprint_with_edits(docs: DataFrame, shingle: int = 5, one_in: int = 4) -
     near_next, the containment of the sketch in those of the edited text and of
     the next document.
 
+    The next document is the one with the next smaller `doc_id`; the greatest
+    follows the least. Of repeated ids, rows follow each other by text. Rows
+    without an id follow only each other, and an empty document the last of them.
+
     Null texts count as empty. Repeated rows are kept, an empty table gives no
     rows, and other columns are ignored. `doc_id` must be a number.
     """
-    rows = with_next(with_sketch(id_and_text(docs), "text", "sketch", shingle, one_in), ["text", "sketch"])
+    follow = Window.partitionBy("_range").orderBy("_copy", F.desc("doc_id"), "text")
+    rows = (with_sketch(in_ranges(id_and_text(docs)), "text", "sketch", shingle, one_in)
+            .select("*", *[F.lead(c).over(follow).alias(f"next_{c}") for c in ("text", "sketch")]).where(~F.col("_copy")))
     n = F.length("text")
     third = F.floor(n / 3).cast("int")
     edited = rows.withColumn("edited", F.concat(
