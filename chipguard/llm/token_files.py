@@ -25,7 +25,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window, functions as F
 
 from chipguard.llm.encoding import WordEncoder, with_end
-from chipguard.llm.texts import id_and_text, slices
+from chipguard.llm.texts import id_and_text, sampled, slices
 
 BLOCKS = ("shard int, start long, dictionary string, doc_ids array<long>, n_tokens array<long>, "
           "offsets array<long>, frames binary")
@@ -43,15 +43,14 @@ def write_token_files(docs: DataFrame, path: str, tokenizer: str, end_id: int, s
                       sample_chars: int = 20_000, dictionary_bytes: int = 65_536, level: int = 3) -> None:
     """Encodes every whole text, appends `end_id` and writes the files under `path`.
 
-    The dictionary is trained on `sample_docs` documents of at most `sample_chars`
+    The dictionary is trained on about `sample_docs` documents of at most `sample_chars`
     characters. `doc_id` must be an integer; rows without one come first. A null or
     empty text holds the end id alone, repeated rows are kept, and an empty table
     gives files without documents.
     """
     spark = docs.sparkSession
     rows = id_and_text(docs).withColumn("doc_id", F.col("doc_id").cast("long"))
-    sample = (rows.where(F.length("text") <= sample_chars)
-              .orderBy(F.xxhash64("doc_id"), "text").limit(sample_docs).collect())
+    sample = rows.where(sampled(sample_docs, rows.count()) & (F.length("text") <= sample_chars)).orderBy("doc_id", "text").collect()
     encoder = WordEncoder(tokenizer)
     # Two bytes hold an id of any vocabulary up to 65,536 entries.
     kind = "<u2" if max(encoder.tokenizer.get_vocab_size(), end_id + 1) <= 65_536 else "<u4"
