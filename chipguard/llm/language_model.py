@@ -265,7 +265,7 @@ def score_texts(docs: DataFrame, model: WordModel, common_words: int = 200_000)
             n, logp = (np.array([f[k] if f else 0 for f in found], float) for k in range(2))
             code, doc = np.array(codes), np.repeat(np.arange(len(texts)), sizes)
             here = there[code]
-            sums = [np.bincount(doc[here], v[code[here]], len(texts)) for v in (np.ones(len(found)), np.log10(n + 0.1), logp)]
+            sums = [np.bincount(doc[here], v[code[here]], len(texts)).astype(float) for v in (np.ones(len(found)), np.log10(n + 0.1), logp)]
             # These rows need no word, and distinct ones keep them from meeting in one task.
             rows = np.arange(row, row + len(texts))
             yield pa.RecordBatch.from_arrays(
