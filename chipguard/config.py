@@ -34,10 +34,6 @@ class SpcConfig:
     # a single busy series never lands in one task. None scores each series
     # in one window partition.
     chunk_rows: int | None = 200_000
-    # Count each series first and chunk only when one holds more than
-    # `chunk_rows` readings; otherwise every series is a single chunk and the
-    # plain per-series window gives the same rows with one shuffle less.
-    chunk_check: bool = True
     # Width in seconds of the time blocks used to number readings within a
     # series before cutting chunks.
     index_block_seconds: int = 60

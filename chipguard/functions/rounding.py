@@ -2,9 +2,9 @@
 
 A double mean rounded to 3 decimals can miss the exact value at a tie
 (5.0005 may be stored as 5.000499...). Measures carry few decimals, so each
-value is taken as an exact decimal at micro scale, summed as a long, and the
-mean is rounded with integer arithmetic. The result is exact for any group
-size whose micro-unit sum fits in a long.
+value is taken as an exact decimal at micro scale, summed as a decimal, and the
+mean is rounded with integer arithmetic. So an absurdly large value reaches the
+constraint checks instead of overflowing the sum.
 """
 
 from __future__ import annotations
@@ -16,7 +16,7 @@ MICRO_DIGITS = 6
 
 def exact_mean_parts(value: Column, name: str) -> list[Column]:
     """Aggregate expressions holding the exact sum and count of `value`."""
-    micro = (value.cast(f"decimal(38,{MICRO_DIGITS})") * F.lit(10 ** MICRO_DIGITS)).cast("long")
+    micro = (value.cast(f"decimal(38,{MICRO_DIGITS})") * F.lit(10 ** MICRO_DIGITS)).cast("decimal(38,0)")
     return [F.sum(micro).alias(f"{name}__sum"), F.count(micro).alias(f"{name}__n")]
 
 

@@ -23,7 +23,8 @@ OUTPUT = ["machine_id", "channel_id", "center_line", "upper_limit", "lower_limit
 
 
 def _kept(value, history, k: float):
-    return F.forall(history, lambda h: F.abs(value - h["m"]) <= F.lit(k) * h["s"])
+    # The mean of equal readings may miss them by a rounding error, while their deviation is 0.
+    return F.forall(history, lambda h: F.abs(value - h["m"]) <= F.greatest(F.lit(k) * h["s"], F.lit(1e-9)))
 
 
 def control_limits(raw: DataFrame, cfg: SpcConfig = DEFAULT_CONFIG, sigmas: float = 3.0,

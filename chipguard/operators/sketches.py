@@ -31,6 +31,8 @@ def distinct_units(raw: DataFrame, lg_k: int = 14) -> DataFrame:
     With lg_k = 14 the relative standard error is about 0.8%; small
     cardinalities are counted exactly by the sketch's coupon list.
     """
+    # The sketch passes over empty texts, so an empty id is counted beside it.
+    empty = F.coalesce(F.max((F.col("wafer_id_unit_id") == "").cast("long")), F.lit(0))
     return raw.groupBy("lot_id").agg(
         F.count(F.lit(1)).alias("readings"),
-        F.hll_sketch_estimate(F.hll_sketch_agg("wafer_id_unit_id", lg_k)).alias("distinct_units"))
+        (F.hll_sketch_estimate(F.hll_sketch_agg("wafer_id_unit_id", lg_k)) + empty).alias("distinct_units"))

@@ -118,20 +118,20 @@ def filter_options(spark: SparkSession, root: str) -> DataFrame:
     return _reports.filter_options(read_facts(spark, root))
 
 
-def dashboard_kpis(spark: SparkSession, root: str) -> DataFrame:
-    return _reports.dashboard_kpis(read_facts(spark, root))
+def dashboard_kpis(spark: SparkSession, root: str, machine: str | None = None, lot: str | None = None) -> DataFrame:
+    return _reports.dashboard_kpis(read_facts(spark, root), machine=machine, lot=lot)
 
 
-def voltage_trend(spark: SparkSession, root: str) -> DataFrame:
-    return _reports.voltage_trend(read_facts(spark, root))
+def voltage_trend(spark: SparkSession, root: str, machine: str | None = None, lot: str | None = None) -> DataFrame:
+    return _reports.voltage_trend(read_facts(spark, root), machine=machine, lot=lot)
 
 
-def anomaly_alerts(spark: SparkSession, root: str) -> DataFrame:
-    return _reports.anomaly_alerts(read_facts(spark, root))
+def anomaly_alerts(spark: SparkSession, root: str, machine: str | None = None, lot: str | None = None) -> DataFrame:
+    return _reports.anomaly_alerts(read_facts(spark, root), machine=machine, lot=lot)
 
 
-def suspect_review(spark: SparkSession, root: str) -> DataFrame:
-    return _reports.suspect_review(read_facts(spark, root))
+def suspect_review(spark: SparkSession, root: str, machine: str | None = None, lot: str | None = None) -> DataFrame:
+    return _reports.suspect_review(read_facts(spark, root), machine=machine, lot=lot)
 
 
 def anomaly_audit(spark: SparkSession, root: str) -> DataFrame:

@@ -15,7 +15,9 @@ from chipguard.schemas import RAW_COLUMNS, RAW_SCHEMA
 from chipguard.sources.csv_lines import null_token
 
 _CSV_OPTIONS = {"header": "true", "quote": '"', "escape": '"', "nullValue": "", "emptyValue": '""',
-                "quoteAll": "false", "escapeQuotes": "true", "lineSep": "\n"}
+                "quoteAll": "false", "escapeQuotes": "true", "lineSep": "\n",
+                # Blanks at either end of a text are part of it.
+                "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false"}
 
 
 def export_csv(raw: DataFrame, path: str) -> None:

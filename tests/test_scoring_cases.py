@@ -25,7 +25,7 @@ CASES = {
     "flat_then_disconnected": ([5] * 3 + [-99], 4, 0.0, 0, 0),
 }
 
-MODES = {"plain": DEFAULT_CONFIG.with_(chunk_rows=None), "chunked": DEFAULT_CONFIG.with_(chunk_rows=12, chunk_check=False)}
+MODES = {"plain": DEFAULT_CONFIG.with_(chunk_rows=None), "chunked": DEFAULT_CONFIG.with_(chunk_rows=12)}
 
 
 @pytest.mark.parametrize("mode", sorted(MODES))
@@ -75,19 +75,15 @@ def test_chunk_size_does_not_change_scores(spark, chunk):
     rows = series_rows(volts, machine="M") + series_rows(volts[:50], machine="N")
     rows += rows[100:103]  # repeated rows, as a resent chunk
     base = score_readings(frame(spark, rows), DEFAULT_CONFIG.with_(chunk_rows=None))
-    other = score_readings(frame(spark, rows), DEFAULT_CONFIG.with_(chunk_rows=chunk, index_block_seconds=1,
-                                                                    chunk_check=False))
+    other = score_readings(frame(spark, rows), DEFAULT_CONFIG.with_(chunk_rows=chunk, index_block_seconds=1))
     key = lambda r: tuple("" if v is None else str(round(v, 9)) if isinstance(v, float) else str(v) for v in r)
     assert sorted(map(key, base.collect())) == sorted(map(key, other.collect()))
 
 
-def test_chunk_check_chooses_a_path_with_the_same_rows(spark):
-    from chipguard.operators.series import has_long_series
+def test_chunks_longer_and_shorter_than_a_series_give_the_same_rows(spark):
     volts = [5.0 + (i % 7) * 0.01 for i in range(300)]
     volts[150] = 9.0
     df = frame(spark, series_rows(volts, machine="M") + series_rows(volts[:50], machine="N"))
-    assert has_long_series(df, ["machine_id", "channel_id"], 100)
-    assert not has_long_series(df, ["machine_id", "channel_id"], 300)
     base = score_readings(df, DEFAULT_CONFIG.with_(chunk_rows=None))
     key = lambda r: tuple("" if v is None else str(round(v, 9)) if isinstance(v, float) else str(v) for v in r)
     want = sorted(map(key, base.collect()))
