@@ -63,14 +63,14 @@ def spelled(words: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
     return context * 256 + data[at], word
 
 
-def seat(customers: np.ndarray, new_table: np.ndarray, rng: np.random.Generator) -> np.ndarray:
+def seat(customers: np.ndarray, new_table: np.ndarray, rng: np.random.Generator, discount: float = DISCOUNT) -> np.ndarray:
     """Tables opened by each dish's customers, where `new_table` weighs a new table against the seated customers."""
     tables = np.minimum(customers, 1)
     active, seated = np.flatnonzero(customers > 1), 1
     while len(active):
         block = np.minimum(max(1, seated // 16), customers[active] - seated)
         weight = new_table[active]
-        chance = weight / (weight + np.maximum(seated - DISCOUNT * tables[active], 1e-9))
+        chance = weight / (weight + np.maximum(seated - discount * tables[active], 1e-9))
         tables[active] += rng.binomial(block, np.clip(chance, 0, 1))
         seated += max(1, seated // 16)
         active = active[customers[active] > seated]
@@ -179,10 +179,16 @@ def count_words(docs: DataFrame) -> DataFrame:
     return id_and_text(docs).mapInArrow(counted, "word binary, n long").groupBy("word").agg(F.sum("n").alias("n"))
 
 
-def learn_words(docs: DataFrame, sweeps: int = 4, burn_in: int = 2, seed: int = 11) -> WordModel:
-    """Learns from every text in `docs`. An empty table gives a model in which all bytes are equally likely."""
+def learn_words(docs: DataFrame, sweeps: int = 4, burn_in: int = 2, seed: int = 11, discount: float | None = None) -> WordModel:
+    """Learns from every text in `docs`. An empty table gives a model in which all bytes are equally likely.
+
+    The words' `discount` is estimated from the words that occur once and twice, unless given.
+    """
     counts = checkpointed(count_words(docs))
-    tokens, distinct = counts.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("*")).first()
+    tokens, distinct, once, twice = counts.agg(
+        F.coalesce(F.sum("n"), F.lit(0)), F.count("*"), F.count_if(F.col("n") == 1), F.count_if(F.col("n") == 2)).first()
+    if discount is None:
+        discount = min(0.9, max(0.1, once / max(1, once + 2 * twice)))
     context = counts.sparkSession.sparkContext
     rng = np.random.default_rng(seed)
     predictions = [np.full((CLASSES ** k, 256), 1 / 256, np.float32) for k in range(ORDER + 1)]
@@ -190,14 +196,14 @@ def learn_words(docs: DataFrame, sweeps: int = 4, burn_in: int = 2, seed: int =
     spelling = Spelling.of(predictions[-1], seen)
 
     for sweep in range(sweeps if tokens else 0):
-        shared = context.broadcast((spelling, STRENGTH + DISCOUNT * tables))
+        shared = context.broadcast((spelling, STRENGTH + discount * tables))
 
         def seated(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             spelling, strength = shared.value
             draw = np.random.default_rng([seed, sweep, TaskContext.get().partitionId()])
             cells, opened = np.zeros(CLASSES ** ORDER * 256, np.int64), 0
             for words, n in _word_batches(batches):
-                t = seat(n, strength * spelling.drawn(words, distinct), draw)
+                t = seat(n, strength * spelling.drawn(words, distinct), draw, discount)
                 cell, word = spelled(words)
                 cells += np.bincount(cell, t[word], len(cells)).astype(np.int64)
                 opened += int(t.sum())
@@ -221,18 +227,20 @@ def learn_words(docs: DataFrame, sweeps: int = 4, burn_in: int = 2, seed: int =
         samples = max(1, sweeps - burn_in)
         spelling, tables = Spelling.of(kept / samples, seen), held / samples
 
-    strength = STRENGTH + DISCOUNT * tables
-
     def valued(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         draw = np.random.default_rng([seed, sweeps, TaskContext.get().partitionId()])
         for words, n in _word_batches(batches):
-            new = strength * spelling.drawn(words, distinct)
-            opened = sum(seat(n, new, draw) for _ in range(2)) / 2
-            logp = np.log10((n - DISCOUNT * opened + new) / (STRENGTH + tokens))
-            yield pa.RecordBatch.from_arrays([pa.array(words, pa.binary()), pa.array(n), pa.array(logp)], names=["word", "n", "logp"])
-
-    words = checkpointed(counts.mapInArrow(valued, "word binary, n long, logp double"))
-    return WordModel(words, tokens, distinct, spelling, strength / (STRENGTH + tokens))
+            drawn = spelling.drawn(words, distinct)
+            opened = sum(seat(n, (STRENGTH + discount * tables) * drawn, draw, discount) for _ in range(2)) / 2
+            yield pa.RecordBatch.from_arrays([pa.array(words, pa.binary()), pa.array(n), pa.array(opened), pa.array(drawn)],
+                                             names=["word", "n", "opened", "drawn"])
+
+    # The parent gets what these last tables leave, so that all probabilities add up to one.
+    last = checkpointed(counts.mapInArrow(valued, "word binary, n long, opened double, drawn double"))
+    parent = STRENGTH + discount * (last.agg(F.sum("opened")).first()[0] or 0.0)
+    words = last.select("word", "n", F.log10(
+        (F.col("n") - discount * F.col("opened") + parent * F.col("drawn")) / (STRENGTH + tokens)).alias("logp"))
+    return WordModel(words, tokens, distinct, spelling, parent / (STRENGTH + tokens))
 
 
 def score_texts(docs: DataFrame, model: WordModel, common_words: int = 200_000) -> DataFrame:
