@@ -10,6 +10,7 @@ time, oldest first, and resumes after a stop at the first date not done.
 from __future__ import annotations
 
 import datetime as _dt
+import logging
 from dataclasses import dataclass
 from typing import Callable
 
@@ -25,6 +26,8 @@ from chipguard.sources.fact_store import FactStore, UpsertReport, _Fs
 from chipguard.sources.landing import LoadReport, replace_table
 from chipguard.sources.tables import conform_to
 
+_log = logging.getLogger("chipguard")
+
 
 @dataclass(frozen=True)
 class RefreshReport:
@@ -38,12 +41,13 @@ def read_landing(spark: SparkSession, path: str) -> DataFrame:
 
 def refresh_facts(spark: SparkSession, delivery: DataFrame, landing_path: str, store: FactStore,
                   cfg: SpcConfig = DEFAULT_CONFIG, now: _dt.datetime | None = None,
-                  on_date: Callable[[str], None] | None = None) -> RefreshReport:
-    """One refresh run. A run left unfinished earlier is completed first."""
-    store.recover()
+                  on_step: Callable[[str], None] | None = None) -> RefreshReport:
+    """One refresh run. A run that stopped earlier has changed no stored fact; this one does its work anew."""
+    for run in store.unfinished_runs():
+        _log.warning("run %s stopped before it published its facts", run)
     load = replace_table(conform_to(delivery, RAW_SCHEMA), landing_path)
     facts = minute_facts(score_readings(read_landing(spark, landing_path), cfg), cfg, now=now)
-    return RefreshReport(load=load, upsert=store.upsert(facts, now=now, on_date=on_date))
+    return RefreshReport(load=load, upsert=store.upsert(facts, now=now, on_step=on_step))
 
 
 def backfill_by_date(spark: SparkSession, raw: DataFrame, store: FactStore, state_path: str,
@@ -54,9 +58,13 @@ def backfill_by_date(spark: SparkSession, raw: DataFrame, store: FactStore, stat
     Readings are scored once over the whole log, so a reading near a date
     boundary sees its true neighbours, and the scored readings are written
     partitioned by date under `state_path`. Each date's facts then come from
-    its own partition. `state_path/done/<date>` marks each finished date; a rerun
-    skips them and continues with the first date not done.
+    its own partition. `done/<date>` marks each finished date; a rerun
+    skips them and continues with the first date not done. Scores and marks lie
+    in a folder of `state_path` named after the log's content, so another log
+    starts afresh.
     """
+    rows, digest = raw.agg(F.count("*"), F.sum(F.xxhash64(*raw.columns).cast("decimal(38,0)"))).first()
+    state_path = f"{state_path}/log-{rows}-{digest or 0}"
     fs = _Fs(spark, state_path)
     scored_path = f"{state_path}/scored"
     done_path = f"{state_path}/done"

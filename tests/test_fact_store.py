@@ -58,11 +58,11 @@ def test_untouched_dates_are_not_rewritten(spark):
     day1 = series_rows([5] * 12, start=dt.datetime(2026, 6, 1, 8))
     day2 = series_rows([5] * 12, start=dt.datetime(2026, 6, 2, 8))
     store.adopt(facts_of(spark, day1 + day2, now=dt.datetime(2026, 6, 3)))
-    before = {p for p in store.fs.list_names(store.path + "/window_date=2026-06-01")}
+    before = store.date_folders()
     store.upsert(facts_of(spark, series_rows([6] * 12, start=dt.datetime(2026, 6, 2, 8))),
                  now=dt.datetime(2026, 6, 4))
-    after = {p for p in store.fs.list_names(store.path + "/window_date=2026-06-01")}
-    assert before == after
+    after = store.date_folders()
+    assert before["2026-06-01"] == after["2026-06-01"] and before["2026-06-02"] != after["2026-06-02"]
     rows = {r.window_timestamp.date(): r for r in store.read().collect()}
     assert str(rows[dt.date(2026, 6, 1)].avg_voltage) == "5.000"
     assert str(rows[dt.date(2026, 6, 2)].avg_voltage) == "6.000"
@@ -102,30 +102,38 @@ def test_rounding_tie_and_daylight_saving(spark):
     assert r.metric_pk == hashlib.md5(b"M-1CH-01NALOT-12026-03-08 02:30:00").hexdigest()
 
 
-def test_restart_finishes_staged_run(spark):
+@pytest.mark.parametrize("step", ["source", "dates", "published"])
+def test_stopped_run_shows_whole_table_and_can_be_repeated(spark, step):
     rows = series_rows([5] * 12, start=dt.datetime(2026, 6, 1, 23, 59, 59)) + \
         series_rows([5] * 12, start=dt.datetime(2026, 6, 2, 0, 5))
-    old = series_rows([4] * 12, start=dt.datetime(2026, 6, 1, 23, 59, 59), machine="OLD")
+    old = series_rows([4] * 12, start=dt.datetime(2026, 6, 1, 23, 59, 59)) + \
+        series_rows([4] * 12, start=dt.datetime(2026, 6, 2, 0, 5), machine="OLD")
+    now = dt.datetime(2026, 7, 1)
 
-    def run(interrupt):
+    def content(store):
+        return sorted(tuple(r) for r in store.read().collect())
+
+    def store_of(rows):
         store = FactStore(spark, fresh("store-") + "/facts")
-        store.adopt(facts_of(spark, old, now=dt.datetime(2026, 6, 1)))
+        store.adopt(facts_of(spark, rows, now=dt.datetime(2026, 6, 1)))
+        return store
 
-        def stop(date):
-            if interrupt:
-                raise KeyboardInterrupt("stopped")
+    whole, stopped = store_of(old), store_of(old)
+    before = content(whole)
+    refresh.refresh_facts(spark, frame(spark, rows), fresh("landing-") + "/raw", whole, now=now)
+    after = content(whole)
+    assert before != after
 
-        try:
-            refresh.refresh_facts(spark, frame(spark, rows), fresh("landing-") + "/raw", store,
-                                  now=dt.datetime(2026, 7, 1), on_date=stop)
-        except KeyboardInterrupt:
-            # Each date is either old or new while stopped.
-            assert store.unfinished_runs()
-            refresh.refresh_facts(spark, frame(spark, rows), fresh("landing-") + "/raw", store,
-                                  now=dt.datetime(2026, 7, 2))
-        return sorted(tuple(r)[:-1] for r in store.read().collect())
+    def stop(reached):
+        if reached == step:
+            raise KeyboardInterrupt("stopped")
 
-    assert run(False) == run(True)
+    with pytest.raises(KeyboardInterrupt):
+        refresh.refresh_facts(spark, frame(spark, rows), fresh("landing-") + "/raw", stopped, now=now, on_step=stop)
+    assert content(stopped) == (after if step == "published" else before)
+    assert len(stopped.unfinished_runs()) == (step != "published")
+    refresh.refresh_facts(spark, frame(spark, rows), fresh("landing-") + "/raw", stopped, now=now)
+    assert content(stopped) == after
 
 
 def test_kpis_and_empty_filter(spark):
@@ -160,3 +168,13 @@ def test_backfill_equals_refresh(spark):
     assert rest == ["2026-06-02", "2026-06-03"] or rest == ["2026-06-03"]
     strip = lambda s: sorted(tuple(r)[:-1] for r in s.read().collect())
     assert strip(a) == strip(b)
+
+
+def test_backfill_loads_another_log_with_the_same_state_folder(spark):
+    store, state = FactStore(spark, fresh("store-") + "/facts"), fresh("backfill-")
+    first = frame(spark, series_rows([5] * 3))
+    second = frame(spark, series_rows([6] * 3, machine="M-2"))
+    assert refresh.backfill_by_date(spark, first, store, state) == ["2026-06-01"]
+    assert refresh.backfill_by_date(spark, first, store, state) == []
+    assert refresh.backfill_by_date(spark, second, store, state) == ["2026-06-01"]
+    assert {r.machine_id for r in store.read().collect()} == {"M-1", "M-2"}
