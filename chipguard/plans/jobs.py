@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from chipguard.config import DEFAULT_CONFIG
 from chipguard.operators import facts as _facts
+from chipguard.operators import investigations as _investigations
 from chipguard.operators import quality as _quality
 from chipguard.operators import runs as _runs
 from chipguard.operators import scoring as _scoring
@@ -21,6 +22,7 @@ from chipguard.plans import reports as _reports
 from chipguard.sources import csv_export as _export
 from chipguard.sources import csv_lines as _csv
 from chipguard.sources import ingest as _ingest
+from chipguard.sources.fact_store import FactStore
 from chipguard.sources.tables import LATE_TABLE, read_facts, read_lines, read_raw
 from chipguard.workspace import new_workspace
 
@@ -202,6 +204,33 @@ def upsert_change_summary(spark: SparkSession, root: str) -> DataFrame:
     return _refresh.upsert_change_summary(source, read_facts(spark, root))
 
 
+def rebuild_fact_history(spark: SparkSession, root: str) -> DataFrame:
+    """Minute facts over the log, the late delivery and the delivered CSV files together, each reading counted once."""
+    ws = new_workspace(spark, "rebuild_fact_history")
+    lines = _ingest.ingest_lines(spark, read_lines(spark, root), f"{ws}/lines", f"{ws}/quarantine")
+    store = FactStore(spark, f"{ws}/fct_machine_metrics")
+    _refresh.rebuild_facts(spark, [read_raw(spark, root), read_raw(spark, root, LATE_TABLE), lines.landing],
+                           f"{ws}/merged_log", store, CFG)
+    return store.read()
+
+
+# Follow-up of flagged readings.
+def lot_yield_correction(spark: SparkSession, root: str) -> DataFrame:
+    return _investigations.lot_yield_correction(read_raw(spark, root), CFG)
+
+
+def fault_commonality(spark: SparkSession, root: str) -> DataFrame:
+    return _investigations.fault_commonality(read_raw(spark, root), CFG)
+
+
+def suspect_followup(spark: SparkSession, root: str) -> DataFrame:
+    return _investigations.suspect_followup(read_raw(spark, root), CFG)
+
+
+def joint_signal_faults(spark: SparkSession, root: str) -> DataFrame:
+    return _investigations.joint_signal_faults(read_raw(spark, root), cfg=CFG)
+
+
 # Control-chart analytics.
 def control_limits_phase1(spark: SparkSession, root: str) -> DataFrame:
     from chipguard.operators.limits import control_limits

@@ -21,7 +21,7 @@ from chipguard.functions.cleaning import parse_timestamp
 from chipguard.functions.keys import bucket_start, metric_pk
 from chipguard.operators.facts import minute_facts
 from chipguard.operators.scoring import score_readings
-from chipguard.schemas import RAW_SCHEMA
+from chipguard.schemas import MEASURES, RAW_SCHEMA
 from chipguard.sources.fact_store import FactStore, UpsertReport, _Fs
 from chipguard.sources.landing import LoadReport, replace_table
 from chipguard.sources.tables import conform_to
@@ -89,6 +89,27 @@ def backfill_by_date(spark: SparkSession, raw: DataFrame, store: FactStore, stat
     return finished
 
 
+def merge_deliveries(*deliveries: DataFrame) -> DataFrame:
+    """One log of all deliveries, with rows that are equal in every column kept once.
+
+    Timestamps are compared as date-times, and NaN counts as NULL.
+    """
+    merged = None
+    for d in deliveries:
+        rows = conform_to(d, RAW_SCHEMA).withColumn("timestamp", parse_timestamp("timestamp").cast("string"))
+        rows = rows.withColumns({m: F.when(~F.isnan(m), F.col(m)) for m in MEASURES})
+        merged = rows if merged is None else merged.unionByName(rows)
+    return merged.distinct()
+
+
+def rebuild_facts(spark: SparkSession, deliveries: list[DataFrame], log_path: str, store: FactStore,
+                  cfg: SpcConfig = DEFAULT_CONFIG, now: _dt.datetime | None = None) -> LoadReport:
+    """Write the merged log of all deliveries, and make its minute facts the whole fact table."""
+    load = replace_table(merge_deliveries(*deliveries), log_path)
+    store.adopt(minute_facts(score_readings(read_landing(spark, log_path), cfg), cfg, now=now))
+    return load
+
+
 def delivered_keys(raw: DataFrame, unit: str = "minute") -> DataFrame:
     """Fact key and minute of every delivered reading."""
     ts = parse_timestamp("timestamp")

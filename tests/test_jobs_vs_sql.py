@@ -2,7 +2,7 @@
 
 import pytest
 
-from chipguard.operators import facts, quality, runs, scoring
+from chipguard.operators import facts, investigations, quality, runs, scoring
 from chipguard.plans import jobs, reports
 from tests.oracle import assert_same
 
@@ -44,6 +44,9 @@ CASES = {
     "kpis_by_machine_lot": (jobs.kpis_by_machine_lot, reports.KPIS_BY_MACHINE_LOT_SQL, ()),
     "top_noisy_series": (jobs.top_noisy_series, reports.TOP_NOISY_SERIES_SQL, ()),
     "version_mix_by_date": (jobs.version_mix_by_date, reports.VERSION_MIX_BY_DATE_SQL, ()),
+    "lot_yield_correction": (jobs.lot_yield_correction, investigations.LOT_YIELD_CORRECTION_SQL, ()),
+    "fault_commonality": (jobs.fault_commonality, investigations.FAULT_COMMONALITY_SQL, ()),
+    "suspect_followup": (jobs.suspect_followup, investigations.SUSPECT_FOLLOWUP_SQL, ()),
 }
 
 
