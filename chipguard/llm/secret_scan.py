@@ -103,8 +103,8 @@ def with_secrets(df: DataFrame, out: str, patterns: tuple[Pattern, ...] = PATTER
                  allowed: tuple[str, ...] = ALLOWED) -> DataFrame:
     """Adds the column `out`: (start, end, kind) of every secret in the whole `text`, by start, then kind as given.
 
-    Pattern matches always count. Random-looking strings are added where they
-    overlap none of them. A null or empty text has no spans.
+    Pattern matches always count. A random-looking string is left out only where
+    one of them covers all of it. A null or empty text has no spans.
     """
     order = {p.kind: i for i, p in enumerate([*patterns, *classes])}
     text = F.coalesce(F.col("text"), F.lit(""))
@@ -122,7 +122,7 @@ def with_secrets(df: DataFrame, out: str, patterns: tuple[Pattern, ...] = PATTER
                               & (peak_entropy(s["found"], c.window) >= c.min_entropy)), c.kind)
 
     rows = df.withColumn("_known", F.concat(*map(matches, patterns))).withColumn("_random", F.concat(*map(random, classes)))
-    added = F.filter("_random", lambda r: ~F.exists("_known", lambda k: (k["start"] < r["end"]) & (r["start"] < k["end"])))
+    added = F.filter("_random", lambda r: ~F.exists("_known", lambda k: (k["start"] <= r["start"]) & (r["end"] <= k["end"])))
     return rows.withColumn(out, F.transform(
         F.array_sort(F.concat("_known", added)),
         lambda s: F.struct(s["start"].alias("start"), s["end"].alias("end"), s["kind"].alias("kind")))).drop("_known", "_random")
