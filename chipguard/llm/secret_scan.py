@@ -4,7 +4,8 @@ Keys have no fixed form, but their characters are close to uniformly random.
 A window slides over every long candidate string, and its Shannon entropy
 follows from the counts of the one character that enters and the one that
 leaves. Each character class has its own threshold, as hexadecimal digits
-can't be as varied as Base64. Strings on the allow-list are passed over.
+can't be as varied as Base64. What the allow-list matches is blanked out
+first, so that it hides nothing beside it.
 
 Positions count code points from 0, with exclusive ends.
 """
@@ -54,7 +55,7 @@ CLASSES = (
 ALLOWED = (
     r"(?i)example|sample|dummy|placeholder|changeme",
     r"(?i)^[0-9a-f]{8}-[0-9a-f]{4}-[0-9a-f]{4}-[0-9a-f]{4}-[0-9a-f]{12}$",
-    r"(?i)abcdefghij|0123456789abcdef|(.)\1{7}",
+    r"(?i)abcdefghij(?:klmnopqrst(?:uvwxyz)?)?|0123456789abcdef|(.)\1{7,}",
 )
 
 
@@ -118,8 +119,10 @@ def with_secrets(df: DataFrame, out: str, patterns: tuple[Pattern, ...] = PATTER
 
     def random(c: CharacterClass) -> Column:
         run = f"(?<![{c.characters}])[{c.characters}]{{{c.min_length},}}"
-        return spans(F.filter(located(text, run), lambda s: s["found"].rlike(c.needs) & ~_any(s["found"], allowed)
-                              & (peak_entropy(s["found"], c.window) >= c.min_entropy)), c.kind)
+        # A step of its own, as the entropy reads the string once per character.
+        tested = F.transform(located(text, run), lambda s: F.struct(
+            s["start"].alias("start"), s["end"].alias("end"), _blanked(s["found"], allowed, c.window).alias("rest")))
+        return spans(F.filter(tested, lambda s: s["rest"].rlike(c.needs) & (peak_entropy(s["rest"], c.window) >= c.min_entropy)), c.kind)
 
     rows = df.withColumn("_known", F.concat(*map(matches, patterns))).withColumn("_random", F.concat(*map(random, classes)))
     added = F.filter("_random", lambda r: ~F.exists("_known", lambda k: (k["start"] <= r["start"]) & (r["end"] <= k["end"])))
@@ -136,11 +139,11 @@ def find_secrets(docs: DataFrame) -> DataFrame:
     return with_secrets(id_and_text(docs), "spans")
 
 
-def _any(string: Column, expressions: tuple[str, ...]) -> Column:
-    found = F.lit(False)
+def _blanked(string: Column, expressions: tuple[str, ...], window: int) -> Column:
+    """The string with `window` spaces for each match, so that no window joins what lies on both sides."""
     for e in expressions:
-        found = found | string.rlike(e)
-    return found
+        string = F.regexp_replace(string, e, " " * window)
+    return string
 
 
 def redacted(text: Column, spans: Column, mark: str = "[secret]") -> Column:
