@@ -50,6 +50,9 @@ PATTERNS = (
 CLASSES = (
     CharacterClass("hex_entropy", "A-Fa-f0-9", 32, 32, 3.0, r"[0-9].*[A-Fa-f]|[A-Fa-f].*[0-9]"),
     CharacterClass("base64_entropy", "A-Za-z0-9+/_=-", 24, 24, 3.9, r"(?s)(?=.*[0-9])(?=.*[a-z])(?=.*[A-Z])"),
+    # Joined words may end in a number, so digits must stand in two places.
+    CharacterClass("lower_entropy", "a-z0-9", 24, 24, 3.5, r"[0-9][a-z]+[0-9]"),
+    CharacterClass("upper_entropy", "A-Z0-9", 24, 24, 3.4, r"[0-9].*[A-Z]|[A-Z].*[0-9]"),
 )
 #: Identifiers and placeholders that look random or secret but are neither.
 ALLOWED = (
