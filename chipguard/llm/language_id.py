@@ -31,11 +31,12 @@ def learn_languages(labelled: DataFrame, docs_per_language: int = 300, max_chars
                     dictionary_bytes: int = 100_000) -> dict[str, bytes]:
     """A raw-content dictionary per value of `lang`.
 
-    Each is filled from about `docs_per_language` texts of at most `max_chars`
-    characters and holds at most `dictionary_bytes`. Rows without text or
+    Each is filled from the first `max_chars` characters of about
+    `docs_per_language` texts and holds at most `dictionary_bytes`. Rows without text or
     language are left out.
     """
-    usable = labelled.where(F.length("text").between(1, max_chars) & F.col("lang").isNotNull()).select("doc_id", "text", "lang")
+    usable = labelled.where((F.length("text") > 0) & F.col("lang").isNotNull()).select(
+        "doc_id", F.substring("text", 1, max_chars).alias("text"), "lang")
     texts: dict[str, list[str]] = {}
     for row in stratified(usable, "lang", docs_per_language).orderBy(F.xxhash64("doc_id"), "text").collect():
         texts.setdefault(row.lang, []).append(row.text)
