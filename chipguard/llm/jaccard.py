@@ -34,6 +34,8 @@ FACTORS = np.array([0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F, 0x165667B19E3779F9,
 #: Shingles are counted in so many cells, by the first bits of their hash.
 CELL_BITS = 18
 PARITY = [f"odd_{i}" for i in range(4)]
+#: Ids of documents to read again are marked by a hash below this number.
+MARKS = 1 << 20
 
 
 class Shingler:
@@ -71,16 +73,6 @@ def _ragged(parts: list[np.ndarray]) -> pa.Array:
     return pa.ListArray.from_arrays(pa.array(ends), pa.array(np.concatenate(parts).view(np.int64)))
 
 
-def _sets(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[pa.RecordBatch, list[np.ndarray]]]:
-    """Some rows at a time, and the hashes in their column `shingles`."""
-    for batch in batches:
-        for first in range(0, batch.num_rows, 1000):
-            part = batch.slice(first, 1000)
-            column = part.column("shingles")
-            ends = column.offsets.to_numpy()
-            yield part, np.split(column.flatten().to_numpy(zero_copy_only=False).view(np.uint64), ends[1:-1] - ends[0])
-
-
 def parities(sets: list[np.ndarray]) -> np.ndarray:
     """256 bits for each set, as four numbers: whether an odd number of its hashes ends in each byte."""
     owner = np.repeat(np.arange(len(sets)), [len(s) for s in sets])
@@ -89,95 +81,107 @@ def parities(sets: list[np.ndarray]) -> np.ndarray:
     return np.packbits(odd.astype(np.uint8), axis=1).view(np.int64)
 
 
-def shingle_sets(docs: DataFrame, width: int) -> DataFrame:
-    """doc_id, n_shingles, node, shingles and the parity bits of every whole text.
+def cell_of(shingles: np.ndarray) -> np.ndarray:
+    return (shingles >> np.uint64(64 - CELL_BITS)).astype(np.int64)
 
-    Equal sets have the same `node`, and empty ones none.
-    """
-    def made(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        shingler = Shingler(width)
-        for doc_ids, texts in slices(batches):
-            found = shingler.sets(texts)
-            nodes = np.array([xxhash.xxh64_intdigest(s.tobytes()) for s in found], np.uint64).view(np.int64)
-            sizes = np.array([len(s) for s in found], np.int64)
-            yield pa.RecordBatch.from_arrays(
-                [doc_ids, pa.array(sizes), pa.array(nodes, mask=sizes == 0), _ragged(found), *map(pa.array, parities(found).T)],
-                names=["doc_id", "n_shingles", "node", "shingles", *PARITY])
 
-    return id_and_text(docs).mapInArrow(made, f"doc_id {id_type(docs)}, n_shingles long, node long, shingles array<bigint>, "
-                                        + ", ".join(f"{c} long" for c in PARITY))
+def _nodes(sets: list[np.ndarray]) -> pa.Array:
+    """One number for each distinct set; null for an empty one."""
+    nodes = np.array([xxhash.xxh64_intdigest(s.tobytes()) for s in sets], np.uint64).view(np.int64)
+    return pa.array(nodes, mask=np.array([len(s) == 0 for s in sets], bool))
 
 
-def cell_of(shingles: np.ndarray) -> np.ndarray:
-    return (shingles >> np.uint64(64 - CELL_BITS)).astype(np.int64)
+def describe_sets(docs: DataFrame, width: int) -> DataFrame:
+    """Two kinds of rows, so that every text is read once.
+
+    Every document has doc_id, n_shingles, node (the same for equal sets, null for empty ones) and parity
+    bits. The other rows have a cell and how many shingles of a task's documents fall on it.
+    """
+    names = ["doc_id", "n_shingles", "node", *PARITY, "cell", "n"]
+
+    def described(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        shingler, total, kind = Shingler(width), np.zeros(1 << CELL_BITS, np.int64), None
+        for doc_ids, texts in slices(batches):
+            sets, kind = shingler.sets(texts), doc_ids.type
+            total += np.bincount(cell_of(np.concatenate(sets)), minlength=len(total))
+            none = pa.nulls(len(texts), pa.int64())
+            yield pa.RecordBatch.from_arrays(
+                [doc_ids, pa.array([len(s) for s in sets], pa.int64()), _nodes(sets), *map(pa.array, parities(sets).T), none, none], names=names)
+        if kind is not None:
+            cells = np.flatnonzero(total)
+            yield pa.RecordBatch.from_arrays(
+                [pa.nulls(len(cells), kind), *[pa.nulls(len(cells), pa.int64())] * 6, pa.array(cells), pa.array(total[cells])], names=names)
 
+    return id_and_text(docs).mapInArrow(described, f"doc_id {id_type(docs)}, " + ", ".join(f"{c} long" for c in names[1:]))
 
-def shingle_frequencies(sets: DataFrame) -> np.ndarray:
-    """How many sets hold a shingle of each cell, over all rows. The array's size is fixed, whatever the corpus."""
-    def counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        total = np.zeros(1 << CELL_BITS, np.int64)
-        for _, parts in _sets(batches):
-            total += np.bincount(cell_of(np.concatenate(parts)), minlength=len(total))
-        cells = np.flatnonzero(total)
-        yield pa.RecordBatch.from_arrays([pa.array(cells), pa.array(total[cells])], names=["cell", "n"])
 
-    found = sets.select("shingles").mapInArrow(counted, "cell long, n long").groupBy("cell").agg(F.sum("n").alias("n")).toArrow()
+def frequencies_of(described: DataFrame) -> np.ndarray:
+    """How many sets hold a shingle of each cell, over all documents. The array's size is fixed, whatever the corpus."""
+    found = described.where("cell is not null").groupBy("cell").agg(F.sum("n").alias("n")).toArrow()
     total = np.zeros(1 << CELL_BITS, np.int64)
     total[found["cell"].to_numpy()] = found["n"].to_numpy()
     return total
 
 
-def rarest(sets: DataFrame, frequencies: np.ndarray, percent: int) -> DataFrame:
-    """(key, node, n, at): the first shingles of each distinct set in the global order; `at` is their place from 0.
+def rarest(docs: DataFrame, frequencies: np.ndarray, width: int, percent: int) -> DataFrame:
+    """(key, node, n, at): the first shingles of each set in the global order; `at` is their place from 0.
 
     Two sets of at least `percent` similarity share one of them. Sets too small to be similar to another one have none.
     """
     def listed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for rows, parts in _sets(batches):
-            firsts = []
-            for s in parts:
-                n = len(s)
-                order = np.lexsort((s, frequencies[cell_of(s)]))
-                firsts.append(s[order[:n - -(-percent * n // 100) + 1]])
+        shingler = Shingler(width)
+        for _, texts in slices(batches):
+            sets = [s for s in shingler.sets(texts) if len(s) * (100 - percent) >= percent]
+            if not sets:
+                continue
+            firsts = [s[np.lexsort((s, frequencies[cell_of(s)]))[:len(s) - -(-percent * len(s) // 100) + 1]] for s in sets]
             sizes = np.array([len(f) for f in firsts])
             at = np.arange(sizes.sum()) - np.repeat(np.cumsum(sizes) - sizes, sizes)
             yield pa.RecordBatch.from_arrays(
-                [pa.array(np.concatenate(firsts).view(np.int64)), rows.column("node").take(pa.array(np.repeat(np.arange(len(parts)), sizes))),
-                 pa.array(np.repeat([len(s) for s in parts], sizes).astype(np.int32)), pa.array(at.astype(np.int32))],
+                [pa.array(np.concatenate(firsts).view(np.int64)), _nodes(sets).take(pa.array(np.repeat(np.arange(len(sets)), sizes))),
+                 pa.array(np.repeat([len(s) for s in sets], sizes).astype(np.int32)), pa.array(at.astype(np.int32))],
                 names=["key", "node", "n", "at"])
 
-    least = -(-percent // (100 - percent)) if percent < 100 else None
-    able = sets.where(F.lit(False) if least is None else F.col("n_shingles") >= least)
-    return able.select("node", "shingles").mapInArrow(listed, "key long, node long, n int, at int").distinct()
+    return id_and_text(docs).mapInArrow(listed, "key long, node long, n int, at int")
 
 
-def similar(pairs: DataFrame, sets: DataFrame, frequencies: np.ndarray, percent: int, fragments: int) -> DataFrame:
-    """Those of the distinct `pairs` (a, b) of nodes whose sets are at least `percent` similar.
+def segments_of(docs: DataFrame, wanted: DataFrame, frequencies: np.ndarray, width: int, fragments: int) -> DataFrame:
+    """(node, n, fragment, segment): the sets of the nodes in `wanted` (node, doc_id), cut by fragments of the global order.
 
-    Their overlaps are counted fragment by fragment and summed per pair.
+    Fragments hold about equally many shingles of the corpus.
     """
     order = np.argsort(frequencies, kind="stable")
     fragment_of = np.zeros(len(frequencies), np.int64)
     done = np.cumsum(frequencies[order])
     fragment_of[order] = np.minimum(done * fragments // max(1, done[-1]), fragments - 1)
+    # Most documents can be passed over by a hash of their id, without moving their texts.
+    mark = F.pmod(F.xxhash64("doc_id"), F.lit(MARKS)).cast("int").alias("mark")
+    marked = np.zeros(MARKS, bool)
+    marked[wanted.select(mark).distinct().toArrow()["mark"].to_numpy()] = True
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for rows, parts in _sets(batches):
-            sizes = [len(s) for s in parts]
-            every = np.concatenate(parts)
-            place = np.repeat(np.arange(len(parts)), sizes) * fragments + fragment_of[cell_of(every)]
+        shingler = Shingler(width)
+        for _, texts in slices(b.filter(pa.array(marked[b.column("mark").to_numpy()])) for b in batches):
+            sets = shingler.sets(texts)
+            every = np.concatenate(sets)
+            place = np.repeat(np.arange(len(sets)), [len(s) for s in sets]) * fragments + fragment_of[cell_of(every)]
             by_place = np.argsort(place, kind="stable")
             used, first = np.unique(place[by_place], return_index=True)
-            segments = np.split(every[by_place], first[1:]) if len(used) else []
-            if segments:
+            if len(used):
                 owner = pa.array(used // fragments)
                 yield pa.RecordBatch.from_arrays(
-                    [rows.column("node").take(owner), rows.column("n_shingles").take(owner), pa.array(used % fragments), _ragged(segments)],
-                    names=["node", "n", "fragment", "segment"])
+                    [_nodes(sets).take(owner), pa.array([len(s) for s in sets], pa.int64()).take(owner), pa.array(used % fragments),
+                     _ragged(np.split(every[by_place], first[1:]))], names=["node", "n", "fragment", "segment"])
+
+    found = id_and_text(docs).select("doc_id", "text", mark).mapInArrow(cut, "node long, n long, fragment long, segment array<bigint>")
+    return found.join(wanted.select("node").distinct(), "node", "left_semi").dropDuplicates(["node", "fragment"])
 
-    nodes = pairs.select(F.col("a").alias("node")).union(pairs.select("b")).distinct()
-    segments = checkpointed(sets.select("node", "n_shingles", "shingles").join(nodes, "node", "left_semi").dropDuplicates(["node"])
-                            .mapInArrow(cut, "node long, n long, fragment long, segment array<bigint>"))
+
+def similar(pairs: DataFrame, segments: DataFrame, percent: int) -> DataFrame:
+    """Those of the distinct `pairs` (a, b) of nodes whose sets are at least `percent` similar.
+
+    Their overlaps are counted fragment by fragment and summed per pair.
+    """
     one = segments.toDF("a", "n_a", "fragment", "segment_a")
     other = segments.toDF("b", "n_b", "fragment", "segment_b")
     counted = (pairs.join(one, "a").join(other, ["b", "fragment"])
@@ -197,16 +201,20 @@ def similar_groups(docs: DataFrame, width: int = 3, percent: int = 90, fragments
     Copies count as one set while links are sought. Repeated rows are kept, rows that share a
     doc_id share their links, an empty table gives no rows, and other columns are ignored.
     """
-    path = new_workspace(docs.sparkSession, "shingle-sets")
-    shingle_sets(docs, width).write.parquet(path)
-    sets = docs.sparkSession.read.parquet(path)
-    frequencies = shingle_frequencies(sets)
-    rare = rarest(sets, frequencies, percent)
+    spark, path = docs.sparkSession, new_workspace(docs.sparkSession, "similar-groups")
+    describe_sets(docs, width).write.parquet(f"{path}/sets")
+    described = spark.read.parquet(f"{path}/sets")
+    frequencies, sets = frequencies_of(described), described.where("cell is null")
+    rarest(docs, frequencies, width, percent).write.parquet(f"{path}/rarest")
+    rare = spark.read.parquet(f"{path}/rarest")
     shared = checkpointed(rare.groupBy("key").agg(F.min("node").alias("hub"), F.max("node").alias("last")).where("hub != last").select("key", "hub"))
-    met = checkpointed(rare.join(shared, "key"))
+    met = checkpointed(rare.join(shared, "key").distinct())
+    first = checkpointed(sets.where("node is not null").groupBy("node").agg(F.min("doc_id").alias("first")))
+    wanted = first.join(met.select("node").distinct(), "node", "left_semi").toDF("node", "doc_id")
+    segments = checkpointed(segments_of(docs, wanted, frequencies, width, fragments))
 
     stars = checkpointed(met.where("node != hub").select(F.col("hub").alias("a"), F.col("node").alias("b")).distinct())
-    links = checkpointed(similar(stars, sets, frequencies, percent, fragments))
+    links = checkpointed(similar(stars, segments, percent))
     grouped = met.join(components(links), "node", "left").select("key", "node", "n", "at", F.coalesce("component", "node").alias("group"))
     apart = grouped.groupBy("key").agg(F.min("group").alias("low"), F.max("group").alias("high")).where("low != high").select("key")
     bits = sets.select("node", *PARITY).distinct()
@@ -219,9 +227,8 @@ def similar_groups(docs: DataFrame, width: int = 3, percent: int = 90, fragments
     crossing = (one.join(other, (one["key"] == other["key"]) & (F.col("node_a") < F.col("node_b")) & (F.col("group_a") != F.col("group_b"))
                          & (F.least(2 * most, both - differ) * (100 + percent) >= 2 * percent * both))
                 .select(F.col("node_a").alias("a"), F.col("node_b").alias("b")).distinct().join(stars, ["a", "b"], "left_anti"))
-    more = similar(checkpointed(crossing), sets, frequencies, percent, fragments)
+    more = similar(checkpointed(crossing), segments, percent)
 
-    first = checkpointed(sets.where("node is not null").groupBy("node").agg(F.min("doc_id").alias("first")))
     ends = links.union(more).join(first.toDF("a", "first_a"), "a").join(first.toDF("b", "first_b"), "b")
     found = components(ends.select(F.col("first_a").alias("a"), F.col("first_b").alias("b")))
     named = first.join(found.toDF("first", "component"), "first", "left").select("node", F.coalesce("component", "first").alias("component"))
