@@ -22,7 +22,7 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame, functions as F
+from pyspark.sql import Column, DataFrame, functions as F
 
 from chipguard.llm.components import components
 from chipguard.llm.encoding import WordIndex
@@ -124,7 +124,7 @@ def frequencies_of(described: DataFrame) -> np.ndarray:
 
 
 def rarest(docs: DataFrame, frequencies: np.ndarray, width: int, percent: int) -> DataFrame:
-    """(key, node, n, at): the first shingles of each set in the global order; `at` is their place from 0.
+    """(key, node, at): the first shingles of each set in the global order; `at` is their place from 0.
 
     Two sets of at least `percent` similarity share one of them. Sets too small to be similar to another one have none.
     """
@@ -139,10 +139,9 @@ def rarest(docs: DataFrame, frequencies: np.ndarray, width: int, percent: int) -
             at = np.arange(sizes.sum()) - np.repeat(np.cumsum(sizes) - sizes, sizes)
             yield pa.RecordBatch.from_arrays(
                 [pa.array(np.concatenate(firsts).view(np.int64)), _nodes(sets).take(pa.array(np.repeat(np.arange(len(sets)), sizes))),
-                 pa.array(np.repeat([len(s) for s in sets], sizes).astype(np.int32)), pa.array(at.astype(np.int32))],
-                names=["key", "node", "n", "at"])
+                 pa.array(at.astype(np.int32))], names=["key", "node", "at"])
 
-    return id_and_text(docs).mapInArrow(listed, "key long, node long, n int, at int")
+    return id_and_text(docs).mapInArrow(listed, "key long, node long, at int")
 
 
 def segments_of(docs: DataFrame, wanted: DataFrame, frequencies: np.ndarray, width: int, fragments: int) -> DataFrame:
@@ -177,6 +176,18 @@ def segments_of(docs: DataFrame, wanted: DataFrame, frequencies: np.ndarray, wid
     return found.join(wanted.select("node").distinct(), "node", "left_semi").dropDuplicates(["node", "fragment"])
 
 
+def _close(n_a: Column, n_b: Column, most: Column, percent: int) -> Column:
+    """Whether `most` common shingles, twice, suffice for sets of these sizes."""
+    return most * (100 + percent) >= 2 * percent * (n_a + n_b)
+
+
+def _agreeing(percent: int) -> Column:
+    """A test on sizes and parity bits that all similar pairs pass: sets differ in at least as many shingles as bits."""
+    differ = sum((F.bit_count(F.col(f"{c}_a").bitwiseXOR(F.col(f"{c}_b"))) for c in PARITY), F.lit(0))
+    n_a, n_b = F.col("n_shingles_a"), F.col("n_shingles_b")
+    return _close(n_a, n_b, F.least(2 * F.least(n_a, n_b), n_a + n_b - differ), percent)
+
+
 def similar(pairs: DataFrame, segments: DataFrame, percent: int) -> DataFrame:
     """Those of the distinct `pairs` (a, b) of nodes whose sets are at least `percent` similar.
 
@@ -187,7 +198,7 @@ def similar(pairs: DataFrame, segments: DataFrame, percent: int) -> DataFrame:
     counted = (pairs.join(one, "a").join(other, ["b", "fragment"])
                .select("a", "b", "n_a", "n_b", F.size(F.array_intersect("segment_a", "segment_b")).alias("shared"))
                .groupBy("a", "b", "n_a", "n_b").agg(F.sum("shared").alias("shared")))
-    return counted.where(F.col("shared") * (100 + percent) >= percent * (F.col("n_a") + F.col("n_b"))).select("a", "b")
+    return counted.where(_close(F.col("n_a"), F.col("n_b"), 2 * F.col("shared"), percent)).select("a", "b")
 
 
 def similar_groups(docs: DataFrame, width: int = 3, percent: int = 90, fragments: int = 8) -> DataFrame:
@@ -210,24 +221,29 @@ def similar_groups(docs: DataFrame, width: int = 3, percent: int = 90, fragments
     shared = checkpointed(rare.groupBy("key").agg(F.min("node").alias("hub"), F.max("node").alias("last")).where("hub != last").select("key", "hub"))
     met = checkpointed(rare.join(shared, "key").distinct())
     first = checkpointed(sets.where("node is not null").groupBy("node").agg(F.min("doc_id").alias("first")))
-    wanted = first.join(met.select("node").distinct(), "node", "left_semi").toDF("node", "doc_id")
-    segments = checkpointed(segments_of(docs, wanted, frequencies, width, fragments))
+    sizes = sets.select("node", "n_shingles", *PARITY).where("node is not null").distinct()
 
-    stars = checkpointed(met.where("node != hub").select(F.col("hub").alias("a"), F.col("node").alias("b")).distinct())
-    links = checkpointed(similar(stars, segments, percent))
-    grouped = met.join(components(links), "node", "left").select("key", "node", "n", "at", F.coalesce("component", "node").alias("group"))
+    def sided(df: DataFrame, side: str) -> DataFrame:
+        return df.select([F.col(c).alias(f"{c}_{side}") for c in df.columns])
+
+    def linked(pairs: DataFrame) -> DataFrame:
+        nodes = pairs.select(F.col("a").alias("node")).union(pairs.select("b")).distinct()
+        wanted = first.join(nodes, "node", "left_semi").toDF("node", "doc_id")
+        return checkpointed(similar(pairs, checkpointed(segments_of(docs, wanted, frequencies, width, fragments)), percent))
+
+    stars = met.where("node != hub").select(F.col("hub").alias("a"), F.col("node").alias("b")).distinct()
+    links = linked(checkpointed(stars.join(sided(sizes, "a"), F.col("a") == F.col("node_a"))
+                               .join(sided(sizes, "b"), F.col("b") == F.col("node_b")).where(_agreeing(percent)).select("a", "b")))
+
+    grouped = met.join(components(links), "node", "left").select("key", "node", "at", F.coalesce("component", "node").alias("group"))
     apart = grouped.groupBy("key").agg(F.min("group").alias("low"), F.max("group").alias("high")).where("low != high").select("key")
-    bits = sets.select("node", *PARITY).distinct()
-    rest = checkpointed(grouped.join(apart, "key", "left_semi").join(bits, "node"))
-    one, other = (rest.select("key", *[F.col(c).alias(f"{c}_{side}") for c in ("node", "n", "at", "group", *PARITY)]) for side in "ab")
-    # At most so many shingles can be common: those before, the one that meets, and those after it.
-    both = F.col("n_a") + F.col("n_b")
-    most = F.least("at_a", "at_b") + F.least(F.col("n_a") - F.col("at_a"), F.col("n_b") - F.col("at_b"))
-    differ = sum((F.bit_count(F.col(f"{c}_a").bitwiseXOR(F.col(f"{c}_b"))) for c in PARITY), F.lit(0))
-    crossing = (one.join(other, (one["key"] == other["key"]) & (F.col("node_a") < F.col("node_b")) & (F.col("group_a") != F.col("group_b"))
-                         & (F.least(2 * most, both - differ) * (100 + percent) >= 2 * percent * both))
-                .select(F.col("node_a").alias("a"), F.col("node_b").alias("b")).distinct().join(stars, ["a", "b"], "left_anti"))
-    more = similar(checkpointed(crossing), segments, percent)
+    rest = checkpointed(grouped.join(apart, "key", "left_semi").join(sizes, "node"))
+    # Common are at most the shingles before the one that meets, itself, and those after it.
+    n_a, n_b, at_a, at_b = map(F.col, ("n_shingles_a", "n_shingles_b", "at_a", "at_b"))
+    reach = _close(n_a, n_b, 2 * (F.least(at_a, at_b) + F.least(n_a - at_a, n_b - at_b)), percent)
+    crossing = sided(rest, "a").join(sided(rest, "b"), (F.col("key_a") == F.col("key_b")) & (
+        F.col("node_a") < F.col("node_b")) & (F.col("group_a") != F.col("group_b")) & reach & _agreeing(percent))
+    more = linked(checkpointed(crossing.select(F.col("node_a").alias("a"), F.col("node_b").alias("b")).distinct()))
 
     ends = links.union(more).join(first.toDF("a", "first_a"), "a").join(first.toDF("b", "first_b"), "b")
     found = components(ends.select(F.col("first_a").alias("a"), F.col("first_b").alias("b")))
