@@ -7,7 +7,7 @@ the overlap of a pair is counted in each fragment by itself, and the counts are
 summed per pair. So no task needs more than a fragment of a document.
 
 Documents that are linked already need no further link. Each document is first
-compared with one other for each rare shingle that they share. Only pairs that
+compared with one other that shares a rare shingle with it. Only pairs that
 these links leave apart are compared after that, and none is left out. They first
 pass a test on 256 bits, each telling whether a set holds an odd number of the
 shingles that fall on it: two sets differ in at least as many shingles as bits.
@@ -145,9 +145,10 @@ def rarest(docs: DataFrame, frequencies: np.ndarray, width: int, percent: int) -
 
 
 def segments_of(docs: DataFrame, wanted: DataFrame, frequencies: np.ndarray, width: int, fragments: int) -> DataFrame:
-    """(node, n, fragment, segment): the sets of the nodes in `wanted` (node, doc_id), cut by fragments of the global order.
+    """(node, n, fragment, segment): sets of documents, cut by fragments of the global order.
 
-    Fragments hold about equally many shingles of the corpus.
+    Fragments hold about equally many shingles of the corpus. All documents with a `doc_id` in
+    `wanted` are there, and maybe some more.
     """
     order = np.argsort(frequencies, kind="stable")
     fragment_of = np.zeros(len(frequencies), np.int64)
@@ -172,8 +173,7 @@ def segments_of(docs: DataFrame, wanted: DataFrame, frequencies: np.ndarray, wid
                     [_nodes(sets).take(owner), pa.array([len(s) for s in sets], pa.int64()).take(owner), pa.array(used % fragments),
                      _ragged(np.split(every[by_place], first[1:]))], names=["node", "n", "fragment", "segment"])
 
-    found = id_and_text(docs).select("doc_id", "text", mark).mapInArrow(cut, "node long, n long, fragment long, segment array<bigint>")
-    return found.join(wanted.select("node").distinct(), "node", "left_semi").dropDuplicates(["node", "fragment"])
+    return id_and_text(docs).select("doc_id", "text", mark).mapInArrow(cut, "node long, n long, fragment long, segment array<bigint>")
 
 
 def _close(n_a: Column, n_b: Column, most: Column, percent: int) -> Column:
@@ -188,16 +188,17 @@ def _agreeing(percent: int) -> Column:
     return _close(n_a, n_b, F.least(2 * F.least(n_a, n_b), n_a + n_b - differ), percent)
 
 
-def similar(pairs: DataFrame, segments: DataFrame, percent: int) -> DataFrame:
+def similar(pairs: DataFrame, segments_a: DataFrame, segments_b: DataFrame, percent: int) -> DataFrame:
     """Those of the distinct `pairs` (a, b) of nodes whose sets are at least `percent` similar.
 
-    Their overlaps are counted fragment by fragment and summed per pair.
+    Their overlaps are counted fragment by fragment and summed per pair. Copies of a segment count once.
     """
-    one = segments.toDF("a", "n_a", "fragment", "segment_a")
-    other = segments.toDF("b", "n_b", "fragment", "segment_b")
-    counted = (pairs.join(one, "a").join(other, ["b", "fragment"])
-               .select("a", "b", "n_a", "n_b", F.size(F.array_intersect("segment_a", "segment_b")).alias("shared"))
-               .groupBy("a", "b", "n_a", "n_b").agg(F.sum("shared").alias("shared")))
+    one = segments_a.toDF("a", "n_a", "fragment", "segment_a")
+    other = segments_b.toDF("b", "n_b", "fragment", "segment_b")
+    partial = (pairs.join(other, "b").join(one, ["a", "fragment"])
+               .select("a", "b", "n_a", "n_b", "fragment", F.size(F.array_intersect("segment_a", "segment_b")).alias("shared"))
+               .groupBy("a", "b", "n_a", "n_b", "fragment").agg(F.max("shared").alias("shared")))
+    counted = partial.groupBy("a", "b", "n_a", "n_b").agg(F.sum("shared").alias("shared"))
     return counted.where(_close(F.col("n_a"), F.col("n_b"), 2 * F.col("shared"), percent)).select("a", "b")
 
 
@@ -227,13 +228,16 @@ def similar_groups(docs: DataFrame, width: int = 3, percent: int = 90, fragments
         return df.select([F.col(c).alias(f"{c}_{side}") for c in df.columns])
 
     def linked(pairs: DataFrame) -> DataFrame:
-        nodes = pairs.select(F.col("a").alias("node")).union(pairs.select("b")).distinct()
-        wanted = first.join(nodes, "node", "left_semi").toDF("node", "doc_id")
-        return checkpointed(similar(pairs, checkpointed(segments_of(docs, wanted, frequencies, width, fragments)), percent))
+        def segments(side: str) -> DataFrame:
+            ids = first.join(pairs.select(F.col(side).alias("node")).distinct(), "node", "left_semi").select(F.col("first").alias("doc_id"))
+            return segments_of(docs, ids, frequencies, width, fragments)
 
-    stars = met.where("node != hub").select(F.col("hub").alias("a"), F.col("node").alias("b")).distinct()
-    links = linked(checkpointed(stars.join(sided(sizes, "a"), F.col("a") == F.col("node_a"))
-                               .join(sided(sizes, "b"), F.col("b") == F.col("node_b")).where(_agreeing(percent)).select("a", "b")))
+        return checkpointed(similar(pairs, segments("a"), segments("b"), percent))
+
+    stars = met.where("node != hub").select("node", "hub").distinct()
+    links = linked(checkpointed(stars.join(sided(sizes, "a"), F.col("hub") == F.col("node_a"))
+                                .join(sided(sizes, "b"), F.col("node") == F.col("node_b")).where(_agreeing(percent))
+                                .groupBy(F.col("node").alias("b")).agg(F.min("hub").alias("a"))))
 
     grouped = met.join(components(links), "node", "left").select("key", "node", "at", F.coalesce("component", "node").alias("group"))
     apart = grouped.groupBy("key").agg(F.min("group").alias("low"), F.max("group").alias("high")).where("low != high").select("key")
