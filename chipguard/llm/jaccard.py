@@ -11,6 +11,8 @@ compared with one other that shares a rare shingle with it. Only pairs that
 these links leave apart are compared after that, and none is left out. They first
 pass a test on 256 bits, each telling whether a set holds an odd number of the
 shingles that fall on it: two sets differ in at least as many shingles as bits.
+Then they pass a sharper test of the same kind, on how many shingles fall on each
+of 128 places, which also tells long texts apart.
 
 Shingles and sets go by 64-bit hashes.
 """
@@ -81,6 +83,14 @@ def parities(sets: list[np.ndarray]) -> np.ndarray:
     return np.packbits(odd.astype(np.uint8), axis=1).view(np.int64)
 
 
+def profiles(sets: list[np.ndarray]) -> pa.Array:
+    """How many hashes of each set end in each value of 7 bits."""
+    owner = np.repeat(np.arange(len(sets)), [len(s) for s in sets])
+    last = (np.concatenate(sets) & np.uint64(127)).astype(np.int64)
+    counts = np.minimum(np.bincount(owner * 128 + last, minlength=128 * len(sets)), np.iinfo(np.int16).max)
+    return pa.ListArray.from_arrays(pa.array(np.arange(len(sets) + 1) * 128, pa.int32()), pa.array(counts.astype(np.int16)))
+
+
 def cell_of(shingles: np.ndarray) -> np.ndarray:
     return (shingles >> np.uint64(64 - CELL_BITS)).astype(np.int64)
 
@@ -94,10 +104,10 @@ def _nodes(sets: list[np.ndarray]) -> pa.Array:
 def describe_sets(docs: DataFrame, width: int) -> DataFrame:
     """Two kinds of rows, so that every text is read once.
 
-    Every document has doc_id, n_shingles, node (the same for equal sets, null for empty ones) and parity
-    bits. The other rows have a cell and how many shingles of a task's documents fall on it.
+    Every document has doc_id, n_shingles, node (the same for equal sets, null for empty ones), parity
+    bits and profile. The other rows have a cell and how many shingles of a task's documents fall on it.
     """
-    names = ["doc_id", "n_shingles", "node", *PARITY, "cell", "n"]
+    names = ["doc_id", "n_shingles", "node", *PARITY, "cell", "n", "profile"]
 
     def described(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         shingler, total, kind = Shingler(width), np.zeros(1 << CELL_BITS, np.int64), None
@@ -106,13 +116,16 @@ def describe_sets(docs: DataFrame, width: int) -> DataFrame:
             total += np.bincount(cell_of(np.concatenate(sets)), minlength=len(total))
             none = pa.nulls(len(texts), pa.int64())
             yield pa.RecordBatch.from_arrays(
-                [doc_ids, pa.array([len(s) for s in sets], pa.int64()), _nodes(sets), *map(pa.array, parities(sets).T), none, none], names=names)
+                [doc_ids, pa.array([len(s) for s in sets], pa.int64()), _nodes(sets), *map(pa.array, parities(sets).T), none, none,
+                 profiles(sets)], names=names)
         if kind is not None:
             cells = np.flatnonzero(total)
             yield pa.RecordBatch.from_arrays(
-                [pa.nulls(len(cells), kind), *[pa.nulls(len(cells), pa.int64())] * 6, pa.array(cells), pa.array(total[cells])], names=names)
+                [pa.nulls(len(cells), kind), *[pa.nulls(len(cells), pa.int64())] * 6, pa.array(cells), pa.array(total[cells]),
+                 pa.nulls(len(cells), pa.list_(pa.int16()))], names=names)
 
-    return id_and_text(docs).mapInArrow(described, f"doc_id {id_type(docs)}, " + ", ".join(f"{c} long" for c in names[1:]))
+    return id_and_text(docs).mapInArrow(described, f"doc_id {id_type(docs)}, " + ", ".join(f"{c} long" for c in names[1:-1])
+                                        + ", profile array<smallint>")
 
 
 def frequencies_of(described: DataFrame) -> np.ndarray:
@@ -227,6 +240,15 @@ def similar_groups(docs: DataFrame, width: int = 3, percent: int = 90, fragments
     def sided(df: DataFrame, side: str) -> DataFrame:
         return df.select([F.col(c).alias(f"{c}_{side}") for c in df.columns])
 
+    places = sets.select("node", "n_shingles", "profile").where("node is not null").dropDuplicates(["node"])
+
+    def probable(pairs: DataFrame) -> DataFrame:
+        """The pairs (a, b) that differ in no more shingles than similar ones may, by their counts at each place."""
+        apart = F.aggregate(F.zip_with("profile_a", "profile_b", lambda x, y: F.abs(x.cast("int") - y)), F.lit(0), lambda x, y: x + y)
+        n_a, n_b = F.col("n_shingles_a"), F.col("n_shingles_b")
+        return (pairs.join(sided(places, "a"), F.col("a") == F.col("node_a")).join(sided(places, "b"), F.col("b") == F.col("node_b"))
+                .where(_close(n_a, n_b, n_a + n_b - apart, percent)).select("a", "b"))
+
     def linked(pairs: DataFrame) -> DataFrame:
         def segments(side: str) -> DataFrame:
             ids = first.join(pairs.select(F.col(side).alias("node")).distinct(), "node", "left_semi").select(F.col("first").alias("doc_id"))
@@ -235,9 +257,9 @@ def similar_groups(docs: DataFrame, width: int = 3, percent: int = 90, fragments
         return checkpointed(similar(pairs, segments("a"), segments("b"), percent))
 
     stars = met.where("node != hub").select("node", "hub").distinct()
-    links = linked(checkpointed(stars.join(sided(sizes, "a"), F.col("hub") == F.col("node_a"))
-                                .join(sided(sizes, "b"), F.col("node") == F.col("node_b")).where(_agreeing(percent))
-                                .groupBy(F.col("node").alias("b")).agg(F.min("hub").alias("a"))))
+    agreeing = (stars.join(sided(sizes, "a"), F.col("hub") == F.col("node_a")).join(sided(sizes, "b"), F.col("node") == F.col("node_b"))
+                .where(_agreeing(percent)).select(F.col("hub").alias("a"), F.col("node").alias("b")))
+    links = linked(checkpointed(probable(agreeing).groupBy("b").agg(F.min("a").alias("a"))))
 
     grouped = met.join(components(links), "node", "left").select("key", "node", "at", F.coalesce("component", "node").alias("group"))
     apart = grouped.groupBy("key").agg(F.min("group").alias("low"), F.max("group").alias("high")).where("low != high").select("key")
@@ -247,7 +269,7 @@ def similar_groups(docs: DataFrame, width: int = 3, percent: int = 90, fragments
     reach = _close(n_a, n_b, 2 * (F.least(at_a, at_b) + F.least(n_a - at_a, n_b - at_b)), percent)
     crossing = sided(rest, "a").join(sided(rest, "b"), (F.col("key_a") == F.col("key_b")) & (
         F.col("node_a") < F.col("node_b")) & (F.col("group_a") != F.col("group_b")) & reach & _agreeing(percent))
-    more = linked(checkpointed(crossing.select(F.col("node_a").alias("a"), F.col("node_b").alias("b")).distinct()))
+    more = linked(checkpointed(probable(crossing.select(F.col("node_a").alias("a"), F.col("node_b").alias("b")).distinct())))
 
     ends = links.union(more).join(first.toDF("a", "first_a"), "a").join(first.toDF("b", "first_b"), "b")
     found = components(ends.select(F.col("first_a").alias("a"), F.col("first_b").alias("b")))
