@@ -3,8 +3,8 @@
 A double mean rounded to 3 decimals can miss the exact value at a tie
 (5.0005 may be stored as 5.000499...). Measures carry few decimals, so each
 value is taken as an exact decimal at micro scale, summed as a decimal, and the
-mean is rounded with integer arithmetic. So an absurdly large value reaches the
-constraint checks instead of overflowing the sum.
+mean is rounded with integer arithmetic. Absurdly large and infinite values count
+as LARGEST, so that they reach the constraint checks instead of stopping the sum.
 """
 
 from __future__ import annotations
@@ -12,11 +12,18 @@ from __future__ import annotations
 from pyspark.sql import Column, functions as F
 
 MICRO_DIGITS = 6
+#: Far beyond what any column of the fact table holds, also as the one such value among billions.
+LARGEST = 1e15
+
+
+def bounded(value: Column) -> Column:
+    """The value within -LARGEST and LARGEST; NULL and NaN stay."""
+    return F.when(F.abs(value) > LARGEST, F.signum(value) * LARGEST).otherwise(value)
 
 
 def exact_mean_parts(value: Column, name: str) -> list[Column]:
     """Aggregate expressions holding the exact sum and count of `value`."""
-    micro = (value.cast(f"decimal(38,{MICRO_DIGITS})") * F.lit(10 ** MICRO_DIGITS)).cast("decimal(38,0)")
+    micro = (bounded(value).cast(f"decimal(38,{MICRO_DIGITS})") * F.lit(10 ** MICRO_DIGITS)).cast("decimal(38,0)")
     return [F.sum(micro).alias(f"{name}__sum"), F.count(micro).alias(f"{name}__n")]
 
 

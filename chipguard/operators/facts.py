@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame, Window, functions as F
 
 from chipguard.config import DEFAULT_CONFIG, SpcConfig
 from chipguard.functions.keys import bucket_start, metric_pk, ntz_literal
-from chipguard.functions.rounding import exact_mean_parts, exact_mean_value
+from chipguard.functions.rounding import bounded, exact_mean_parts, exact_mean_value
 from chipguard.schemas import FACT_COLUMNS, FACT_SCHEMA, FACT_TEXT_LIMITS, GRAIN
 
 # Largest absolute value each decimal column can hold, exclusive.
@@ -52,7 +52,7 @@ def facts_unchecked(scored: DataFrame, cfg: SpcConfig = DEFAULT_CONFIG, unit: st
         metric_pk("machine_id", "channel_id", "test_station", "lot_id", "window_timestamp").alias("metric_pk"),
         "window_timestamp", *GRAIN,
         exact_mean_value("avg_voltage", 3).alias("avg_voltage"),
-        F.col("_max_voltage").cast("decimal(38,3)").alias("max_voltage"),
+        bounded(F.col("_max_voltage")).cast("decimal(38,3)").alias("max_voltage"),
         exact_mean_value("avg_current", 3).alias("avg_current"),
         exact_mean_value("avg_temperature", 2).alias("avg_temperature"),
         "total_raw_points", "is_noise_intercepted", "is_true_anomaly_triggered", "is_fn_suspect_flagged",
@@ -98,17 +98,17 @@ def fact_violations(facts: DataFrame) -> DataFrame:
 
 def conform_facts(facts: DataFrame) -> DataFrame:
     """Stop the job on a NULL or duplicate key, over-long text or a value
-    that overflows its column; otherwise cast to the fact table's types."""
+    that overflows its column; otherwise cast to the fact table's types.
+
+    The check is a filter, so it runs whatever columns are read, also for a mere count."""
     checks = violation_columns(facts)
     problem = F.lit(None).cast("string")
     for name in reversed(list(checks)):
         problem = F.when(checks[name], F.lit(name)).otherwise(problem)
-    guarded = facts.withColumn("_problem", problem).withColumn(
-        "metric_pk",
-        F.when(F.col("_problem").isNotNull(),
-               F.raise_error(F.concat(F.lit("fact table constraint violated: "), F.col("_problem"),
-                                      F.lit(" at key "), F.coalesce(F.col("metric_pk"), F.lit("NULL")))))
-        .otherwise(F.col("metric_pk")))
+    stop = F.raise_error(F.concat(F.lit("fact table constraint violated: "), F.col("_problem"),
+                                  F.lit(" at key "), F.coalesce(F.col("metric_pk"), F.lit("NULL"))))
+    guarded = facts.withColumn("_problem", problem).where(
+        F.when(F.col("_problem").isNotNull(), stop.cast("boolean")).otherwise(F.lit(True)))
     return guarded.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in FACT_SCHEMA.fields])
 
 

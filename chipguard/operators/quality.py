@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, functions as F
+from pyspark.sql import DataFrame, Window, functions as F
 
 from chipguard.config import DEFAULT_CONFIG, SpcConfig
 from chipguard.functions.cleaning import clean_measure, parse_timestamp
@@ -39,16 +39,41 @@ def describe_measures(raw: DataFrame, measures: list[str] | None = None) -> Data
     for m in measures:
         x = F.when(~F.isnan(F.col(m)), F.col(m))
         aggs += [F.count(x).alias(f"{m}__count"), F.avg(x).alias(f"{m}__mean"),
-                 F.stddev_samp(x).alias(f"{m}__std"), F.min(x).alias(f"{m}__min"),
-                 F.percentile(x, F.array(F.lit(0.25), F.lit(0.5), F.lit(0.75))).alias(f"{m}__q"),
-                 F.max(x).alias(f"{m}__max")]
+                 F.stddev_samp(x).alias(f"{m}__std"), F.min(x).alias(f"{m}__min"), F.max(x).alias(f"{m}__max")]
     one = raw.agg(*aggs)
-    rows = [F.struct(F.lit(m).alias("measure"), F.col(f"{m}__count").alias("count"),
-                     F.col(f"{m}__mean").alias("mean"), F.col(f"{m}__std").alias("std"),
-                     F.col(f"{m}__min").alias("min"), F.col(f"{m}__q")[0].alias("p25"),
-                     F.col(f"{m}__q")[1].alias("p50"), F.col(f"{m}__q")[2].alias("p75"),
-                     F.col(f"{m}__max").alias("max")) for m in measures]
-    return one.select(F.explode(F.array(*rows)).alias("r")).select("r.*")
+    rows = [F.struct(F.lit(m).alias("measure"), *[F.col(f"{m}__{c}").alias(c) for c in ("count", "mean", "std", "min", "max")])
+            for m in measures]
+    quartiles = exact_quantiles(raw, measures, {"p25": 0.25, "p50": 0.5, "p75": 0.75})
+    return one.select(F.explode(F.array(*rows)).alias("r")).select("r.*").join(F.broadcast(quartiles), "measure", "left").select(
+        "measure", "count", "mean", "std", "min", "p25", "p50", "p75", "max")
+
+
+def exact_quantiles(df: DataFrame, measures: list[str], shares: dict[str, float], ranges: int = 200) -> DataFrame:
+    """One row per measure that has values, with a column for each of the `shares`: exact interpolated quantiles.
+
+    Each distinct value is counted once, and the values are cut into short ranges. Running totals of the
+    ranges place each range, and running totals within it place each value. So no task holds all values.
+    """
+    values = df.select(F.explode(F.array(*[F.struct(F.lit(m).alias("measure"), F.col(m).cast("double").alias("x")) for m in measures])).alias("v"))
+    counts = values.select("v.*").where(F.col("x").isNotNull() & ~F.isnan("x")).groupBy("measure", "x").agg(F.count(F.lit(1)).alias("n"))
+    # Approximate bounds are enough, as they only say where to cut: one short list per measure.
+    cuts = df.agg(*[F.percentile_approx(F.when(~F.isnan(m), F.col(m)), [i / ranges for i in range(1, ranges)], 10 * ranges) for m in measures]).first()
+    bounds = F.create_map(*[c for m, own in zip(measures, cuts) for c in (F.lit(m), F.array(*map(F.lit, sorted(set(own or [])))).cast("array<double>"))])
+    counts = counts.withColumn("range", F.size(F.filter(bounds[F.col("measure")], lambda b: b < F.col("x"))))
+
+    order = Window.partitionBy("measure").orderBy("range")
+    whole = Window.partitionBy("measure")
+    ranged = counts.groupBy("measure", "range").agg(F.sum("n").alias("held")).select(
+        "measure", "range", (F.sum("held").over(order) - F.col("held")).alias("before"), F.sum("held").over(whole).alias("total"))
+    placed = counts.join(F.broadcast(ranged), ["measure", "range"]).withColumn(
+        "end", F.col("before") + F.sum("n").over(Window.partitionBy("measure", "range").orderBy("x")))
+
+    def quantile(share: float):
+        at = F.lit(share) * (F.col("total") - 1)
+        low, high = (F.max(F.when((F.col("end") - F.col("n") <= p) & (p < F.col("end")), F.col("x"))) for p in (F.floor(at), F.ceil(at)))
+        return low + F.max(at - F.floor(at)) * (high - low)
+
+    return placed.groupBy("measure").agg(*[quantile(share).alias(name) for name, share in shares.items()])
 
 
 def distinct_rows(raw: DataFrame) -> DataFrame:

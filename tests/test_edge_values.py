@@ -1,7 +1,11 @@
 """Values at the edge of what the log may hold."""
 
+import numpy as np
+import pytest
+
 from chipguard.functions.rounding import exact_mean_parts, exact_mean_value
 from chipguard.operators.limits import control_limits
+from chipguard.operators.quality import describe_measures, exact_quantiles
 from chipguard.operators.sketches import distinct_units
 from chipguard.plans import jobs
 from chipguard.schemas import RAW_COLUMNS
@@ -63,3 +67,17 @@ def test_reports_filter_by_machine_and_lot(spark, sf0001):
         want = sum((r.machine_id == keep.get("machine", r.machine_id)) and (r.lot_id == keep.get("lot", r.lot_id)) for r in facts)
         found = jobs.anomaly_alerts(spark, sf0001, **keep).count()
         assert found == want or "lot" not in keep and found >= want
+
+
+def test_quartiles_are_exact_for_ties_gaps_and_few_values(spark):
+    rng = np.random.default_rng(3)
+    a = np.concatenate([np.full(4000, 5.0), rng.normal(5, 1, 3001), [-99.0] * 7, [1e300]])
+    b = np.full(len(a), np.nan)
+    b[:2] = 1.5, 4.0
+    df = spark.createDataFrame([(float(x), float(y), None) for x, y in zip(a, b)], "a double, b double, c double").repartition(5)
+    got = {r.measure: r for r in describe_measures(df, ["a", "b", "c"]).collect()}
+    for name, values in (("a", a), ("b", b[:2])):
+        assert [got[name].p25, got[name].p50, got[name].p75] == pytest.approx(np.quantile(values, [0.25, 0.5, 0.75]).tolist(), rel=1e-12)
+    assert got["b"]["count"] == 2 and (got["c"]["count"], got["c"].p50, got["c"]["mean"]) == (0, None, None)
+    few = exact_quantiles(df, ["a"], {"q": 0.9}, ranges=2).first()
+    assert few.q == pytest.approx(np.quantile(a, 0.9), rel=1e-12)

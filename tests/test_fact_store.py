@@ -1,7 +1,9 @@
 """Minute facts and upserts into the date-partitioned store."""
 
 import datetime as dt
+import shutil
 import tempfile
+import time
 
 import pytest
 
@@ -92,6 +94,49 @@ def test_violation_counts(spark):
                    "voltage_overflow": (0, True), "temperature_overflow": (1, False), "total": (4, False)}
 
 
+@pytest.mark.parametrize("value", [1e33, 1e300, float("inf"), float("-inf")])
+def test_huge_and_infinite_values_are_counted(spark, value):
+    rows = series_rows([value], machine="V") + series_rows([5, 5], current=value, machine="C") + series_rows([5], temperature=value, machine="T")
+    facts = facts_unchecked(score_readings(frame(spark, rows + series_rows([5]))))
+    got = {r.check: r.rows for r in fact_violations(facts).collect()}
+    assert (got["voltage_overflow"], got["temperature_overflow"], got["total"]) == (2, 1, 4)
+
+
+def test_counting_bad_facts_fails(spark):
+    with pytest.raises(Exception, match="temperature_overflow"):
+        facts_of(spark, series_rows([5], temperature=1000.0)).count()
+    with pytest.raises(Exception, match="duplicate_key"):
+        facts_of(spark, series_rows([5], machine="A1", channel="2") + series_rows([5], machine="A", channel="12")).count()
+
+
+def test_folders_that_no_reader_needs_are_listed(spark):
+    def later():
+        time.sleep(0.05)
+        now = dt.datetime.now(dt.timezone.utc)
+        time.sleep(0.05)
+        return now
+
+    store = FactStore(spark, fresh("store-") + "/facts")
+    days = [dt.datetime(2026, 6, d, 8) for d in (1, 2)]
+    store.adopt(facts_of(spark, series_rows([5] * 3, start=days[0]) + series_rows([5] * 3, start=days[1])))
+    first = later()
+    assert store.unneeded_folders(first) == []
+    old = store.date_folders()
+    store.upsert(facts_of(spark, series_rows([6] * 3, start=days[1])))
+    with pytest.raises(KeyboardInterrupt):
+        store.upsert(facts_of(spark, series_rows([7] * 3)), on_step=lambda step: (_ for _ in ()).throw(KeyboardInterrupt()))
+    second = later()
+    # Who opened the table at `first` still reads what the upsert replaced.
+    assert old["2026-06-02"] not in store.unneeded_folders(first)
+    found = store.unneeded_folders(second)
+    (stopped,) = store.unfinished_runs()
+    assert old["2026-06-02"] in found and f"{store.path}/runs/{stopped}" in found and len(found) == 3
+    assert not set(found) & set(store.date_folders().values())
+    for folder in found:
+        shutil.rmtree(folder)
+    assert store.read().count() == 2
+
+
 def test_rounding_tie_and_daylight_saving(spark):
     r = facts_of(spark, series_rows([5.000, 5.001])).collect()[0]
     assert str(r.avg_voltage) == "5.001"
