@@ -2,8 +2,9 @@
 
 Texts are cut into words, and each distinct word is counted once. A batch of
 words is held as one ragged array of symbols. In every step each word merges
-its lowest-ranked adjacent pair (the leftmost of equals), all words at the
-same time, until no word has a pair left that the vocabulary knows. The
+its lowest-ranked adjacent pair, as a rule wherever it stands in the word (from the
+left, where two overlap), all words at the same time, until no word has a pair left
+that the vocabulary knows. The
 symbols that survive are the tokens; one outside the vocabulary falls back to
 its bytes.
 """
@@ -31,7 +32,7 @@ class PieceCounter:
     #: Spaces and the word after them; no piece spans more.
     _WORD = re.compile(r" +[^ ]*")
 
-    def __init__(self, path: str, max_words: int = 1_000_000, max_symbols: int = 200):
+    def __init__(self, path: str, max_words: int = 1_000_000):
         from sentencepiece import SentencePieceProcessor, sentencepiece_model_pb2
 
         self.library = SentencePieceProcessor(model_file=path)
@@ -45,7 +46,7 @@ class PieceCounter:
                         and not trainer.treat_whitespace_as_suffix
                         and not any(p.type == USER_DEFINED for p in model.pieces)
                         and not any(SPACE in p.lstrip(SPACE) for p in score))
-        self.max_words, self.max_symbols = max_words, max_symbols
+        self.max_words = max_words
         self.symbol = {s: i for i, s in enumerate(dict.fromkeys([*score, *(c for p in score for c in p)]))}
         self.known = np.array([s in score for s in self.symbol])
         self.width = np.array([len(s.encode()) for s in self.symbol])
@@ -54,6 +55,14 @@ class PieceCounter:
         pairs = sorted((self.symbol[p[:i]] * len(self.symbol) + self.symbol[p[i:]], level[score[p]], self.symbol[p])
                        for p in rank for i in range(1, len(p)) if p[:i] in self.symbol and p[i:] in self.symbol)
         self.pairs, self.ranks, self.merged = (np.array(x, np.int64) for x in zip(*pairs)) if pairs else [np.zeros(0, np.int64)] * 3
+        # Some pieces can take part in a merge that ranks before their own. That merge then comes before the next
+        # of their kind, so in each step only one of them is merged; so are pieces that share a rank.
+        first = np.full(len(self.symbol), np.iinfo(np.int64).max)
+        for part in (self.pairs // len(self.symbol), self.pairs % len(self.symbol)):
+            np.minimum.at(first, part, self.ranks)
+        pieces = np.bincount([level[x] for x in score.values()], minlength=1)
+        self.one_by_one = pieces > 1
+        self.one_by_one[self.ranks[first[self.merged] <= self.ranks]] = True
         self._forget()
 
     def _forget(self) -> None:
@@ -72,23 +81,37 @@ class PieceCounter:
         symbols = np.array([self.symbol.get(c) if c in self.symbol else -len(c.encode()) for w in words for c in w], np.int64)
         word = np.repeat(np.arange(len(words)), [len(w) for w in words])
         last = np.iinfo(np.int64).max
+        rank, merged = np.full(len(word), last), np.zeros(len(word), np.int64)
+        changed = np.arange(len(word))
         while len(symbols):
-            rank, merged = self._rank(symbols[:-1], symbols[1:])
-            rank = np.append(np.where(word[:-1] == word[1:], rank, last), last)
+            # Only pairs beside a new symbol have another rank than before.
+            inside = changed[changed < len(word) - 1]
+            inside = inside[word[inside] == word[inside + 1]]
+            rank[changed] = last
+            rank[inside], merged[inside] = self._rank(symbols[inside], symbols[inside + 1])
             starts = np.flatnonzero(np.append(True, word[1:] != word[:-1]))
             best = np.minimum.reduceat(rank, starts)
             sizes = np.diff(np.append(starts, len(word)))
             # Words without a pair left are done: their symbols are counted and leave the arrays.
-            done = np.repeat(best == last, sizes)
-            if done.any():
-                s = symbols[done]
-                tokens += np.bincount(word[done], np.where((s >= 0) & self.known[s], 1, np.where(s < 0, -s, self.width[s])),
+            gone = np.repeat(best == last, sizes)
+            if gone.any():
+                s = symbols[gone]
+                tokens += np.bincount(word[gone], np.where((s >= 0) & self.known[s], 1, np.where(s < 0, -s, self.width[s])),
                                       len(words)).astype(np.int64)
-            hit = np.flatnonzero((rank == np.repeat(best, sizes)) & ~done)
-            hit = hit[np.append(True, word[hit[1:]] != word[hit[:-1]])] if len(hit) else hit
+            hit = np.flatnonzero((rank == np.repeat(best, sizes)) & ~gone)
+            if len(hit):
+                leading = np.append(True, word[hit[1:]] != word[hit[:-1]])
+                # Of overlapping pairs, every second one.
+                place = np.arange(len(hit))
+                run = np.maximum.accumulate(np.where(leading | np.append(True, np.diff(hit) != 1), place, 0))
+                hit = hit[leading | (~self.one_by_one[rank[hit]] & ((place - run) % 2 == 0))]
             symbols[hit] = merged[hit]
-            done[hit + 1] = True
-            symbols, word = symbols[~done], word[~done]
+            gone[hit + 1] = True
+            new = np.zeros(len(word), bool)
+            new[hit] = True
+            kept = ~gone
+            symbols, word, rank, merged, new = symbols[kept], word[kept], rank[kept], merged[kept], np.flatnonzero(new[kept])
+            changed = np.unique(np.concatenate([new, new[new > 0] - 1]))
         return tokens
 
     def count(self, texts: list[str]) -> np.ndarray:
@@ -106,12 +129,7 @@ class PieceCounter:
             ends.append(len(codes))
         if new := self.words.new:
             full = [(w if w[:1] == " " else f" {w}").replace(" ", SPACE) for w in new]
-            counts = np.zeros(len(new), np.int64)
-            # Steps grow with the longest word, so the library takes the few that are very long.
-            short = np.array([len(w) <= self.max_symbols for w in full])
-            counts[short] = self.merge([w for w, s in zip(full, short) if s])
-            counts[~short] = [len(self.library.encode(w[1:].replace(SPACE, " "), num_threads=1)) for w, s in zip(full, short) if not s]
-            self.counts = np.concatenate([self.counts, counts])
+            self.counts = np.concatenate([self.counts, self.merge(full)])
             self.words.new = []
         total = np.concatenate([[0], np.cumsum(self.counts[np.array(codes, np.int64)])])
         return np.diff(total[np.array([0, *ends], np.int64)])
