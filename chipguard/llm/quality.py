@@ -14,7 +14,7 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 import zstandard
-from pyspark.sql import DataFrame, functions as F
+from pyspark.sql import Column, DataFrame, functions as F
 
 from chipguard.llm.texts import id_and_text, id_type, sampled, slices
 
@@ -96,16 +96,24 @@ class AttentionModel:
                 w[k] -= rate * (mean[k] / (1 - 0.9 ** step)) / (np.sqrt(square[k] / (1 - 0.999 ** step)) + 1e-8)
 
 
+def excerpt(text: Column, max_chars: int, piece: int = PASSAGE_BYTES) -> Column:
+    """A text of more than `max_chars` characters cut down to evenly spaced pieces from its start to its end."""
+    n = max(2, max_chars // piece)
+    pieces = F.transform(F.sequence(F.lit(0), F.lit(n - 1)), lambda i: F.substring(
+        text, F.floor(i * (F.length(text) - piece) / (n - 1)).cast("int") + 1, F.lit(piece)))
+    return F.when(F.length(text) <= max_chars, text).otherwise(F.array_join(pieces, ""))
+
+
 def learn_quality(docs: DataFrame, labels: DataFrame, sample_docs: int = 6000, max_chars: int = 20_000) -> AttentionModel:
     """Trains on about `sample_docs` of the documents with a value in `labels.quality` (0 or 1).
 
-    Only texts of at most `max_chars` characters are used, which bounds what the
-    driver holds. Null labels and labels without a document are left out. Without
+    At most about `max_chars` characters of each are used, taken from all over a longer text, which
+    bounds what the driver holds. Null labels and labels without a document are left out. Without
     any labelled document the model is untrained and scores near one half.
     """
     usable = labels.select("doc_id", F.col("quality").cast("int").alias("quality")).where(F.col("quality").isin(0, 1))
     chosen = F.broadcast(usable.where(sampled(sample_docs, usable.count())))
-    rows = (id_and_text(docs).where(F.length("text") <= max_chars).join(chosen, "doc_id")
+    rows = (id_and_text(docs).join(chosen, "doc_id").select("doc_id", excerpt(F.col("text"), max_chars).alias("text"), "quality")
             .orderBy("doc_id", "text", "quality").collect())
     model = AttentionModel.fresh()
     if rows:
