@@ -18,7 +18,6 @@ from pyspark.sql import Column, DataFrame, functions as F
 from chipguard.llm.texts import id_and_text, stratified
 
 UNDETERMINED = "und"
-LETTER = re.compile(r"[^\W\d_]")
 BREAKS = re.compile(r"[\W\d_]+")
 
 
@@ -80,7 +79,7 @@ def language_of(text: Column, languages: dict[str, bytes], min_margin: float = 0
                 best = sizes.argmin(1)
                 ranked = np.sort(sizes, 1)
                 score = 1 - ranked[:, 0] / np.maximum(1, ranked[:, 1]) if len(languages) > 1 else np.ones(len(texts))
-                lacking = np.array([LETTER.search(t) is None for t in texts], bool)
+                lacking = np.array([not any(map(str.isalpha, t)) for t in texts], bool)
                 best, score = np.where(lacking, len(languages), best), np.where(lacking, 0.0, score)
             rejected = (best == len(languages)) | (score < min_margin)
             yield pa.StructArray.from_arrays(
