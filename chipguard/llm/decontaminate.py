@@ -5,7 +5,8 @@ non-ASCII characters. A window is `length` consecutive words of an item; a
 shorter item is one window. Most documents hold none, so a cheap probe comes
 first: every window spans one of a document's evenly spaced short word
 groups, and only texts with a group known from the benchmark are compared in
-full. Equal texts are compared once.
+full. What is found in a text is joined back by the text's digest, and copies of
+one text are spread over many tasks.
 """
 
 from __future__ import annotations
@@ -22,6 +23,18 @@ BEFORE = r"[\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]*"
 #: Benchmark windows up to this number are sent to every executor; more are joined by shuffling.
 BROADCAST_WINDOWS = 1_000_000
 
+#: Copies of one text meet what was found in it in so many tasks.
+SHARES = 32
+
+
+def _spread(rows: DataFrame) -> DataFrame:
+    """Adds the text's `digest` and the `share` of its copies that a row belongs to."""
+    return rows.withColumn("digest", F.md5("text")).withColumn("share", F.pmod(F.xxhash64("doc_id"), F.lit(SHARES)))
+
+
+def _for_all_shares(found: DataFrame) -> DataFrame:
+    return found.withColumn("share", F.explode(F.sequence(F.lit(0).cast("long"), F.lit(SHARES - 1).cast("long"))))
+
 
 def normal_words(text: Column) -> Column:
     return F.array_remove(F.split(F.translate(text, _UPPER + _BREAKS, _UPPER.lower() + " " * len(_BREAKS)), " "), "")
@@ -51,6 +64,26 @@ def find_contamination(docs: DataFrame, benchmark: DataFrame, length: int = 10)
     an id are hits too. Repeated rows are kept, empty tables are allowed, and other
     columns are ignored.
     """
+    rows = _spread(id_and_text(docs))
+    counted = rows.withColumn("n_words", F.regexp_count("text", F.lit(WORD)))
+    spans = F.coalesce("spans", F.array().cast("array<struct<start:int,end:int>>"))
+    return (counted.join(_for_all_shares(found_passages(rows, benchmark, length)), ["digest", "share"], "left")
+            .select("doc_id", "text", "n_words",
+                    F.aggregate(spans, F.lit(0), lambda a, s: a + s["end"] - s["start"]).alias("n_hit"),
+                    F.coalesce("items", F.array().cast("array<string>")).alias("items"), spans.alias("spans")))
+
+
+def without_passages(docs: DataFrame, benchmark: DataFrame, length: int = 10) -> DataFrame:
+    """The rows of `docs`, all columns, with every passage of an item removed from `text`. Null texts stay null."""
+    found = _for_all_shares(found_passages(_spread(id_and_text(docs)), benchmark, length)).select("digest", "share", "spans")
+    rows = docs.select(F.struct("*").alias("row"), F.coalesce(F.col("text").cast("string"), F.lit("")).alias("text"), "doc_id")
+    joined = _spread(rows).join(found, ["digest", "share"], "left")
+    clean = F.when(F.col("spans").isNull(), F.col("row.text")).otherwise(without_words(F.col("text"), F.col("spans")))
+    return joined.select(*[clean.alias(c) if c == "text" else F.col("row")[c].alias(c) for c in docs.columns])
+
+
+def found_passages(rows: DataFrame, benchmark: DataFrame, length: int) -> DataFrame:
+    """(digest, items, spans) of the texts that hold a passage; `rows` have digest, share and text."""
     items = benchmark.select(F.col("item_id").cast("string").alias("item_id"), normal_words(F.coalesce("text", F.lit(""))).alias("words"))
     n = F.size("words")
     windows = (items.where(n > 0).withColumn("length", F.least(n, F.lit(length)))
@@ -60,11 +93,9 @@ def find_contamination(docs: DataFrame, benchmark: DataFrame, length: int = 10)
     sizes = {r["length"]: r["count"] for r in windows.groupBy("length").count().collect()}  # at most `length` rows
     small = F.broadcast if sum(sizes.values()) <= BROADCAST_WINDOWS else lambda df: df
 
-    rows = id_and_text(docs).withColumn("digest", F.md5("text"))
-    counted = rows.withColumn("n_words", F.regexp_count("text", F.lit(WORD)))
     if not sizes:
-        none = F.array().cast("array<struct<start:int,end:int>>")
-        return counted.select("doc_id", "text", "n_words", F.lit(0).alias("n_hit"), F.array().cast("array<string>").alias("items"), none.alias("spans"))
+        return rows.where("false").select("digest", F.array().cast("array<string>").alias("items"),
+                                          F.array().cast("array<struct<start:int,end:int>>").alias("spans"))
 
     words = F.col("words")
     steps = {k: probe(k) for k in sizes}
@@ -82,17 +113,13 @@ def find_contamination(docs: DataFrame, benchmark: DataFrame, length: int = 10)
             lambda i: F.struct((i - 1).alias("start"), (i - 1 + k).alias("end"), F.array_join(F.slice(words, i, k), " ").alias("window")))
             ).otherwise(F.array().cast("array<struct<start:int,end:int,window:string>>"))
 
-    hits = (rows.join(suspects, "digest", "left_semi").select("digest", normal_words(F.col("text")).alias("words"))
+    hits = (rows.join(_for_all_shares(suspects), ["digest", "share"], "left_semi").select("digest", normal_words(F.col("text")).alias("words"))
             .select("digest", F.explode(F.concat(*map(at_each_word, sizes))).alias("at")).select("digest", "at.*")
             .join(small(windows.select("item_id", F.array_join("window", " ").alias("window"))), "window")
             .select("digest", "start", "end", "item_id").distinct()
             .groupBy("digest").agg(F.array_sort(F.collect_set(F.struct("start", "end"))).alias("windows"),
                                    F.array_sort(F.collect_set("item_id")).alias("items")))
-    spans = F.coalesce("spans", F.array().cast("array<struct<start:int,end:int>>"))
-    return (counted.join(hits.select("digest", "items", merged(F.col("windows")).alias("spans")), "digest", "left")
-            .select("doc_id", "text", "n_words",
-                    F.aggregate(spans, F.lit(0), lambda a, s: a + s["end"] - s["start"]).alias("n_hit"),
-                    F.coalesce("items", F.array().cast("array<string>")).alias("items"), spans.alias("spans")))
+    return hits.select("digest", "items", merged(F.col("windows")).alias("spans"))
 
 
 def merged(spans: Column) -> Column:
