@@ -10,30 +10,34 @@ columns of `documents`:
 5. pack: tokenizes the texts and packs them into sequences.
 
 `n_chars`, where the table has it, follows the texts. Null texts have no
-language and go in the first stage. `doc_id` must be unique and not null.
+language and go in the first stage. Repeated rows stay as they are. `doc_id` must not be null.
 """
 
 from __future__ import annotations
 
 import os
 
-from pyspark.sql import Column, DataFrame, SparkSession, functions as F
+from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from chipguard.llm import decontaminate, language_id, packing, secret_scan, simhash
 from chipguard.sources.tables import read_table
 from chipguard.workspace import new_workspace
 
 
-def _changed(docs: DataFrame, text: Column) -> DataFrame:
-    """The columns of documents, with `text` in place of the text and its length in place of `n_chars`."""
-    rows = docs.withColumn("text", text)
-    return rows.withColumn("n_chars", F.length("text").cast("long")) if "n_chars" in docs.columns else rows
+def _recounted(docs: DataFrame) -> DataFrame:
+    return docs.withColumn("n_chars", F.length("text").cast("long")) if "n_chars" in docs.columns else docs
+
+
+def _unused(docs: DataFrame, name: str) -> str:
+    """`name`, made longer while `docs` has a column of that name."""
+    while name.lower() in map(str.lower, docs.columns):
+        name += "_"
+    return name
 
 
 def language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    learnt = language_id.learn_languages(docs)
-    return (docs.withColumn("_language", language_id.language_of(F.col("text"), learnt))
-            .where("not _language.rejected").drop("_language"))
+    learnt, found = language_id.learn_languages(docs), _unused(docs, "language")
+    return docs.withColumn(found, language_id.language_of(F.col("text"), learnt)).where(~F.col(found)["rejected"]).drop(found)
 
 
 def near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -42,14 +46,13 @@ def near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFr
 
 
 def benchmark(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    found = decontaminate.find_contamination(docs, read_table(spark, sf_dir, "benchmark")).where("n_hit > 0").select(
-        "doc_id", decontaminate.without_words(F.col("text"), F.col("spans")).alias("_clean"))
-    return _changed(docs.join(found, "doc_id", "left"), F.coalesce("_clean", "text")).select(*docs.columns)
+    return _recounted(decontaminate.without_passages(docs, read_table(spark, sf_dir, "benchmark")))
 
 
 def secret_marks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    found = secret_scan.with_secrets(docs, "_secrets")
-    return _changed(found, secret_scan.redacted(F.col("text"), F.col("_secrets"))).select(*docs.columns)
+    found = _unused(docs, "secrets")
+    marked = secret_scan.with_secrets(docs, found)
+    return _recounted(marked.withColumn("text", secret_scan.redacted(F.col("text"), F.col(found))).drop(found))
 
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
