@@ -1,6 +1,7 @@
-"""A hierarchical Pitman-Yor language model of words and their spelling.
+"""A hierarchical Pitman-Yor language model of words, their contexts and their spelling.
 
-Words are customers of one restaurant. Whenever a word opens a table there,
+What follows each word is learnt in `word_contexts`. Single words are customers
+of one restaurant. Whenever a word opens a table there,
 the word is drawn from its parent, a spelling model: every byte of the word
 is a customer of the restaurant of the three bytes before it, whose new tables
 are customers of the restaurant of two bytes, then one, then none. Contexts
@@ -29,16 +30,16 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import xxhash
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, functions as F
 
 from chipguard.llm.encoding import WordIndex
+from chipguard.llm.seating import DISCOUNT, STRENGTH, hashed_draws, seat
 from chipguard.llm.texts import checkpointed, id_and_text, id_type, slices
+from chipguard.llm.word_contexts import END, ContextModel, as_key, as_keys, gains, neighbours
 
-#: The token after each text. White space never occurs inside a word.
-END = b"\n"
 ORDER, CLASSES = 3, 32
-DISCOUNT, STRENGTH = 0.65, 1.0
 
 
 def _context_classes() -> np.ndarray:
@@ -63,21 +64,7 @@ def spelled(words: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
     return context * 256 + data[at], word
 
 
-def seat(customers: np.ndarray, new_table: np.ndarray, rng: np.random.Generator, discount: float = DISCOUNT) -> np.ndarray:
-    """Tables opened by each dish's customers, where `new_table` weighs a new table against the seated customers."""
-    tables = np.minimum(customers, 1)
-    active, seated = np.flatnonzero(customers > 1), 1
-    while len(active):
-        block = np.minimum(max(1, seated // 16), customers[active] - seated)
-        weight = new_table[active]
-        chance = weight / (weight + np.maximum(seated - discount * tables[active], 1e-9))
-        tables[active] += rng.binomial(block, np.clip(chance, 0, 1))
-        seated += max(1, seated // 16)
-        active = active[customers[active] > seated]
-    return tables
-
-
-def seat_spelling(counts: np.ndarray, parents: list[np.ndarray], rng: np.random.Generator) -> list[np.ndarray]:
+def seat_spelling(counts: np.ndarray, parents: list[np.ndarray], seed: int) -> list[np.ndarray]:
     """One sweep over all context restaurants; `parents` holds the last predictions by context length.
 
     `counts` are the customers of the longest contexts. Returns the new predictions by context length.
@@ -90,7 +77,7 @@ def seat_spelling(counts: np.ndarray, parents: list[np.ndarray], rng: np.random.
         parent = parents[order - 1].ravel()[context % CLASSES ** (order - 1) * 256 + cells % 256] if order else np.full(len(cells), 1 / 256)
         # A context's tables so far are at least its dishes.
         weight = (STRENGTH + DISCOUNT * np.bincount(context, minlength=shape[0])[context]) * parent
-        tables = seat(n, weight, rng)
+        tables = seat(n, weight, hashed_draws(cells, ORDER * seed + order))
         seats.append((order, cells, n, tables))
         counts = np.bincount(context % CLASSES ** max(0, order - 1) * 256 + cells % 256, tables,
                              CLASSES ** max(0, order - 1) * 256).astype(np.int64)
@@ -160,6 +147,10 @@ def _word_batches(batches: Iterator[pa.RecordBatch], size: int = 200_000) -> Ite
         yield words, np.concatenate(counts)
 
 
+def _hashes(words: list[bytes]) -> np.ndarray:
+    return np.fromiter(map(xxhash.xxh64_intdigest, words), np.uint64, len(words))
+
+
 def count_words(docs: DataFrame) -> DataFrame:
     """(word, n) over all texts: words lower-cased in A-Z and ended by ASCII white space, and one END per text."""
     def counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -190,7 +181,6 @@ def learn_words(docs: DataFrame, sweeps: int = 4, burn_in: int = 2, seed: int =
     if discount is None:
         discount = min(0.9, max(0.1, once / max(1, once + 2 * twice)))
     context = counts.sparkSession.sparkContext
-    rng = np.random.default_rng(seed)
     predictions = [np.full((CLASSES ** k, 256), 1 / 256, np.float32) for k in range(ORDER + 1)]
     tables, held, kept, seen = float(distinct), 0.0, np.zeros_like(predictions[-1]), np.zeros(CLASSES ** ORDER, bool)
     spelling = Spelling.of(predictions[-1], seen)
@@ -200,10 +190,9 @@ def learn_words(docs: DataFrame, sweeps: int = 4, burn_in: int = 2, seed: int =
 
         def seated(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             spelling, strength = shared.value
-            draw = np.random.default_rng([seed, sweep, TaskContext.get().partitionId()])
             cells, opened = np.zeros(CLASSES ** ORDER * 256, np.int64), 0
             for words, n in _word_batches(batches):
-                t = seat(n, strength * spelling.drawn(words, distinct), draw, discount)
+                t = seat(n, strength * spelling.drawn(words, distinct), hashed_draws(_hashes(words), seed + sweep), discount)
                 cell, word = spelled(words)
                 cells += np.bincount(cell, t[word], len(cells)).astype(np.int64)
                 opened += int(t.sum())
@@ -217,7 +206,7 @@ def learn_words(docs: DataFrame, sweeps: int = 4, burn_in: int = 2, seed: int =
         tables = float(n[cell < 0].sum())
         customers = np.zeros(CLASSES ** ORDER * 256, np.int64)
         customers[cell[cell >= 0]] = n[cell >= 0]
-        predictions = seat_spelling(customers, predictions, rng)
+        predictions = seat_spelling(customers, predictions, seed + sweep)
         seen = customers.reshape(-1, 256).any(1)
         spelling = Spelling.of(predictions[-1], seen)
         if sweep >= burn_in:
@@ -228,10 +217,10 @@ def learn_words(docs: DataFrame, sweeps: int = 4, burn_in: int = 2, seed: int =
         spelling, tables = Spelling.of(kept / samples, seen), held / samples
 
     def valued(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        draw = np.random.default_rng([seed, sweeps, TaskContext.get().partitionId()])
         for words, n in _word_batches(batches):
             drawn = spelling.drawn(words, distinct)
-            opened = sum(seat(n, (STRENGTH + discount * tables) * drawn, draw, discount) for _ in range(2)) / 2
+            weight, keys = (STRENGTH + discount * tables) * drawn, _hashes(words)
+            opened = sum(seat(n, weight, hashed_draws(keys, seed + sweeps + k), discount) for k in range(2)) / 2
             yield pa.RecordBatch.from_arrays([pa.array(words, pa.binary()), pa.array(n), pa.array(opened), pa.array(drawn)],
                                              names=["word", "n", "opened", "drawn"])
 
@@ -243,23 +232,36 @@ def learn_words(docs: DataFrame, sweeps: int = 4, burn_in: int = 2, seed: int =
     return WordModel(words, tokens, distinct, spelling, parent / (STRENGTH + tokens))
 
 
-def score_texts(docs: DataFrame, model: WordModel, common_words: int = 200_000) -> DataFrame:
+def score_texts(docs: DataFrame, model: WordModel, contexts: ContextModel | None = None, common_words: int = 200_000,
+                common_pairs: int = 2_000_000) -> DataFrame:
     """doc_id, n_tokens, n_known, base_score and score of every whole text.
 
     `score` is the model's log10 probability of the text, `base_score` that of single
     words with 0.1 added to each count, and `n_known` the tokens that were learnt;
-    perplexity is 10 ** (-score / n_tokens). The `common_words` most frequent words
-    are looked up in place, and the others meet their counts in a join.
+    perplexity is 10 ** (-score / n_tokens). Without `contexts`, words are scored alone.
+    The `common_words` most frequent words (with `contexts`, its own) and up to
+    `common_pairs` pairs of them are looked up in place; the others meet their counts in a join.
 
     A null or empty text is its end token alone. Repeated rows are scored each, an
     empty table gives no rows, and other columns are ignored.
     """
-    common = docs.sparkSession.sparkContext.broadcast((model.common(common_words), model.spelling))
+    known, pairs, other = model.common(common_words) if contexts is None else contexts.words, None, 0.0
+    if contexts:
+        pairs, other = contexts.common(common_pairs), contexts.other
+    common = docs.sparkSession.sparkContext.broadcast((known, model.spelling, pairs))
     new_word, distinct = model.new_word, model.distinct
-    schema = f"row long, doc_id {id_type(docs)}, word binary, tokens long, n long, known long, base double, logp double"
+    schema = f"row long, doc_id {id_type(docs)}, word binary, tokens long, n long, pairs long, known long, base double, logp double"
+
+    def rows_of(row: np.ndarray, word: pa.Array, doc_ids: pa.Array, **numbers: np.ndarray) -> pa.RecordBatch:
+        """Rows in which all numbers but those given are 0."""
+        counts = [pa.array(numbers.get(c, np.zeros(len(row))).astype(np.int64)) for c in ("tokens", "n", "pairs", "known")]
+        values = [pa.array(numbers.get(c, np.zeros(len(row)))) for c in ("base", "logp")]
+        return pa.RecordBatch.from_arrays([pa.array(row), doc_ids, word, *counts, *values],
+                                          names=["row", "doc_id", "word", "tokens", "n", "pairs", "known", "base", "logp"])
 
     def looked_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        known, spelling = common.value
+        known, spelling, pairs = common.value
+        numbers = {w: i for i, w in enumerate(known)}
         row = TaskContext.get().partitionId() << 33
         for doc_ids, texts in slices(batches):
             index, codes, sizes = WordIndex(), [], []
@@ -274,32 +276,40 @@ def score_texts(docs: DataFrame, model: WordModel, common_words: int = 200_000)
             code, doc = np.array(codes), np.repeat(np.arange(len(texts)), sizes)
             here = there[code]
             sums = [np.bincount(doc[here], v[code[here]], len(texts)).astype(float) for v in (np.ones(len(found)), np.log10(n + 0.1), logp)]
+            sums[2] += other * (np.array(sizes) - sums[0])
+            if pairs:
+                number = np.array([numbers.get(w, len(known)) for w in index])
+                pair, which = np.unique(neighbours(number[code], sizes, numbers.get(END, len(known)), len(known) + 1), return_inverse=True)
+                gain, near = gains(pair, *pairs)
+                sums[2] += np.bincount(doc, gain[which], len(texts))
+                far = ~near[which]
+                pair_doc, times = np.unique(which[far] * len(texts) + doc[far], return_counts=True)
+                yield rows_of(row + pair_doc % len(texts), as_keys(pair[pair_doc // len(texts)]), pa.nulls(len(times), doc_ids.type), pairs=times)
             # These rows need no word, and distinct ones keep them from meeting in one task.
             rows = np.arange(row, row + len(texts))
-            yield pa.RecordBatch.from_arrays(
-                [pa.array(rows), doc_ids, pa.array([b" %d" % r for r in rows.tolist()], pa.binary()), pa.array(sizes, pa.int64()),
-                 pa.array(np.zeros(len(texts), np.int64)), pa.array(sums[0].astype(np.int64)), pa.array(sums[1]), pa.array(sums[2])],
-                names=["row", "doc_id", "word", "tokens", "n", "known", "base", "logp"])
-            pair, times = np.unique(doc[~here] * len(found) + code[~here], return_counts=True)
-            if len(pair):
-                rare, which = np.unique(pair % len(found), return_inverse=True)
+            yield rows_of(rows, pa.array([b" %d" % r for r in rows.tolist()], pa.binary()), doc_ids, tokens=np.array(sizes), known=sums[0],
+                          base=sums[1], logp=sums[2])
+            word_doc, times = np.unique(doc[~here] * len(found) + code[~here], return_counts=True)
+            if len(times):
+                rare, which = np.unique(word_doc % len(found), return_inverse=True)
                 names = list(index)
                 words = [names[i] for i in rare.tolist()]
                 guess = np.log10(new_word * spelling.drawn(words, distinct))
-                zero = np.zeros(len(pair))
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array(row + pair // len(found)), pa.nulls(len(pair), doc_ids.type), pa.array(words, pa.binary()).take(pa.array(which)),
-                     pa.array(zero.astype(np.int64)), pa.array(times), pa.array(zero.astype(np.int64)), pa.array(zero), pa.array(guess[which])],
-                    names=["row", "doc_id", "word", "tokens", "n", "known", "base", "logp"])
+                yield rows_of(row + word_doc // len(found), pa.array(words, pa.binary()).take(pa.array(which)),
+                              pa.nulls(len(times), doc_ids.type), n=times, logp=guess[which])
             row += len(texts)
 
     learnt = model.words.select("word", F.col("n").alias("seen"), F.col("logp").alias("learnt"))
+    if contexts:
+        learnt = learnt.unionByName(contexts.pairs.where(F.col("n") < pairs[2]).select(
+            as_key(F.col("pair")).alias("word"), F.lit(None).cast("long").alias("seen"), F.col("gain").alias("learnt")))
     found = id_and_text(docs).mapInArrow(looked_up, schema).join(learnt, "word", "left")
     times = F.col("n")
     sums = found.groupBy("row").agg(
         F.first("doc_id", ignorenulls=True).alias("doc_id"), F.sum("tokens").alias("n_tokens"),
         F.sum(F.col("known") + F.when(F.col("seen").isNotNull(), times).otherwise(0)).alias("n_known"),
         F.sum(F.col("base") + times * F.log10(F.coalesce("seen", F.lit(0)) + F.lit(0.1))).alias("base"),
-        F.sum(F.when(times == 0, F.col("logp")).otherwise(times * F.coalesce("learnt", "logp"))).alias("score"))
+        F.sum(F.when(times == 0, F.col("logp") + F.col("pairs") * F.coalesce("learnt", F.lit(0.0)))
+              .otherwise(times * F.coalesce("learnt", "logp"))).alias("score"))
     scale = math.log10(model.tokens + 0.1 * (model.distinct + 1))
     return sums.select("doc_id", "n_tokens", "n_known", (F.col("base") - F.col("n_tokens") * scale).alias("base_score"), "score")
