@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from chipguard.config import DEFAULT_CONFIG
 from chipguard.operators import facts as _facts
 from chipguard.operators import investigations as _investigations
+from chipguard.operators import production as _production
 from chipguard.operators import quality as _quality
 from chipguard.operators import runs as _runs
 from chipguard.operators import scoring as _scoring
@@ -227,6 +228,14 @@ def suspect_followup(spark: SparkSession, root: str) -> DataFrame:
     return _investigations.suspect_followup(read_raw(spark, root), CFG)
 
 
+def machine_utilisation(spark: SparkSession, root: str) -> DataFrame:
+    return _production.machine_utilisation(read_raw(spark, root))
+
+
+def part_average_testing(spark: SparkSession, root: str) -> DataFrame:
+    return _production.part_average_testing(read_raw(spark, root), cfg=CFG)
+
+
 def joint_signal_faults(spark: SparkSession, root: str) -> DataFrame:
     return _investigations.joint_signal_faults(read_raw(spark, root), cfg=CFG)
 
