@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, Window, functions as F
 
 from chipguard.config import DEFAULT_CONFIG, SpcConfig
 from chipguard.operators.scoring import score_readings
+from chipguard.schemas import GRAIN
 
 Z_GRID = (2.0, 2.5, 3.0, 3.5, 4.0)
 VOLT_GRID = (7.0, 7.5, 8.0, 8.5)
@@ -41,3 +42,21 @@ def threshold_grid(raw: DataFrame, cfg: SpcConfig = DEFAULT_CONFIG, z_grid=Z_GRI
     grid = grid.withColumn("f1", F.when(denom == 0, F.lit(0.0)).otherwise(2 * F.col("true_pos") / denom))
     order = Window.orderBy(F.desc("f1"), F.desc("z_threshold"), F.desc("volt_limit"))
     return grid.withColumn("best", F.row_number().over(order) == 1).orderBy("z_threshold", "volt_limit")
+
+
+def tuned_config(raw: DataFrame, cfg: SpcConfig = DEFAULT_CONFIG) -> SpcConfig:
+    """`cfg` with the limits that fit the log's labels best, and a pipeline version that names them."""
+    best = threshold_grid(raw, cfg).where("best").first()
+    return cfg.with_(z_limit=best.z_threshold, volt_limit=best.volt_limit,
+                     pipeline_version=f"{cfg.pipeline_version}-z{best.z_threshold:g}-v{best.volt_limit:g}")
+
+
+def changed_facts(current: DataFrame, proposed: DataFrame) -> DataFrame:
+    """Facts whose mean voltage or flag counts differ between two runs over the same readings, with both values."""
+    compared = {"avg_voltage": "avg_voltage", "noise": "is_noise_intercepted", "true_anomalies": "is_true_anomaly_triggered"}
+    old, new = (facts.select("metric_pk", *([] if prefix == "new" else ["window_timestamp", *GRAIN]),
+                             *[F.col(c).alias(f"{prefix}_{name}") for name, c in compared.items()])
+                for prefix, facts in (("old", current), ("new", proposed)))
+    same = [F.col(f"old_{name}").eqNullSafe(F.col(f"new_{name}")) for name in compared]
+    return old.join(new, "metric_pk").where(~(same[0] & same[1] & same[2])).select(
+        "metric_pk", "window_timestamp", *GRAIN, *[f"{prefix}_{name}" for name in compared for prefix in ("old", "new")])

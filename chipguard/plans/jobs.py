@@ -251,6 +251,16 @@ def flag_threshold_tuning(spark: SparkSession, root: str) -> DataFrame:
     return threshold_grid(read_raw(spark, root), CFG)
 
 
+def rule_change_preview(spark: SparkSession, root: str) -> DataFrame:
+    """Which minute facts would change under the best limits. The new facts get a table of their own; the current ones stay."""
+    from chipguard.operators.tuning import changed_facts, tuned_config
+    raw = read_raw(spark, root)
+    tuned, path = tuned_config(raw, CFG), f"{new_workspace(spark, 'rule_change_preview')}/proposed_facts"
+    _facts.minute_facts(_scoring.score_readings(raw, tuned), tuned).write.parquet(path)
+    _log.info("facts under z-score limit %s and voltage limit %s are in %s", tuned.z_limit, tuned.volt_limit, path)
+    return changed_facts(minute_facts(spark, root), spark.read.parquet(path))
+
+
 def approx_voltage_quantiles(spark: SparkSession, root: str) -> DataFrame:
     from chipguard.operators.sketches import voltage_quantiles
     return voltage_quantiles(read_raw(spark, root), CFG)
