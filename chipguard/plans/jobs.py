@@ -12,6 +12,7 @@ import logging
 from pyspark.sql import DataFrame, SparkSession
 
 from chipguard.config import DEFAULT_CONFIG
+from chipguard.operators import disconnects as _disconnects
 from chipguard.operators import facts as _facts
 from chipguard.operators import investigations as _investigations
 from chipguard.operators import production as _production
@@ -228,6 +229,10 @@ def suspect_followup(spark: SparkSession, root: str) -> DataFrame:
     return _investigations.suspect_followup(read_raw(spark, root), CFG)
 
 
+def disconnect_extent(spark: SparkSession, root: str) -> DataFrame:
+    return _disconnects.disconnect_extent(read_raw(spark, root), CFG)
+
+
 def machine_utilisation(spark: SparkSession, root: str) -> DataFrame:
     return _production.machine_utilisation(read_raw(spark, root))
 

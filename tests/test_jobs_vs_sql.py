@@ -2,7 +2,7 @@
 
 import pytest
 
-from chipguard.operators import facts, investigations, production, quality, runs, scoring
+from chipguard.operators import disconnects, facts, investigations, production, quality, runs, scoring
 from chipguard.plans import jobs, reports
 from tests.oracle import assert_same
 
@@ -47,6 +47,7 @@ CASES = {
     "lot_yield_correction": (jobs.lot_yield_correction, investigations.LOT_YIELD_CORRECTION_SQL, ()),
     "fault_commonality": (jobs.fault_commonality, investigations.FAULT_COMMONALITY_SQL, ()),
     "suspect_followup": (jobs.suspect_followup, investigations.SUSPECT_FOLLOWUP_SQL, ()),
+    "disconnect_extent": (jobs.disconnect_extent, disconnects.DISCONNECT_EXTENT_SQL, ()),
     "machine_utilisation": (jobs.machine_utilisation, production.MACHINE_UTILISATION_SQL, ()),
     "part_average_testing": (jobs.part_average_testing, production.PART_AVERAGE_TESTING_SQL, ()),
 }
