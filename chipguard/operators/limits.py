@@ -5,13 +5,14 @@ readings still kept and removes those more than three deviations from the
 mean; it stops after a round that removes nothing or when fewer than two
 readings remain. A kept reading is one within every earlier round's band,
 so a series' state is just its list of (mean, deviation) rounds: each round
-is one distributed pass over the readings joined with that small state, and
-no series' readings are ever gathered in one place.
+is one distributed pass over the values joined with that small state, and
+no series' readings are ever gathered in one place. Each distinct value of a
+series is counted once at the start, so the rounds don't read the log again.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, functions as F, types as T
+from pyspark.sql import Column, DataFrame, functions as F, types as T
 
 from chipguard.config import DEFAULT_CONFIG, SpcConfig
 from chipguard.functions.cleaning import clean_measure
@@ -27,14 +28,25 @@ def _kept(value, history, k: float):
     return F.forall(history, lambda h: F.abs(value - h["m"]) <= F.greatest(F.lit(k) * h["s"], F.lit(1e-9)))
 
 
+def _statistics() -> list[Column]:
+    """Number, mean and sample deviation of values `v` that occur `times` each.
+
+    Distances from the series' least value keep the sums exact for equal values.
+    """
+    n, d = F.sum("times"), F.col("v") - F.col("low")
+    total, squares = F.sum(F.col("times") * d), F.sum(F.col("times") * d * d)
+    spread = F.when(n > 1, F.sqrt(F.greatest(squares - total * total / n, F.lit(0.0)) / (n - 1)))
+    return [n.alias("n"), (F.min("low") + total / n).alias("m"), spread.alias("s")]
+
+
 def control_limits(raw: DataFrame, cfg: SpcConfig = DEFAULT_CONFIG, sigmas: float = 3.0,
                    measure: str = "voltage") -> DataFrame:
     series = list(SERIES_KEY)
     values = raw.select(*series, clean_measure(measure, cfg.sentinel).alias("v")).where(F.col("v").isNotNull())
-    values = values.checkpoint()
+    values = values.groupBy(*series, "v").agg(F.count("*").alias("times"))
+    values = values.join(values.groupBy(*series).agg(F.min("v").alias("low")), series).checkpoint()
     # Round 1 statistics over all values; series with under two values are done at once.
-    first = values.groupBy(*series).agg(F.count("v").alias("n"), F.avg("v").alias("m"),
-                                        F.stddev_samp("v").alias("s"))
+    first = values.groupBy(*series).agg(*_statistics())
     all_series = raw.select(*series).distinct()
     first = all_series.join(first, series, "left").fillna(0, subset=["n"])
     done = first.where(F.col("n") < 2).select(
@@ -48,8 +60,7 @@ def control_limits(raw: DataFrame, cfg: SpcConfig = DEFAULT_CONFIG, sigmas: floa
     k = sigmas
     while state.limit(1).count() > 0:
         kept = values.join(state.select(*series, "hist"), series).where(_kept(F.col("v"), F.col("hist"), k))
-        stats = kept.groupBy(*series).agg(F.count("v").alias("n"), F.avg("v").alias("m"),
-                                          F.stddev_samp("v").alias("s"))
+        stats = kept.groupBy(*series).agg(*_statistics())
         step = state.join(stats, series, "left").fillna(0, subset=["n"])
         last = F.element_at("hist", -1)
         stop = (F.col("n") == F.col("n_prev")) | (F.col("n") < 2)
