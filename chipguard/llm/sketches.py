@@ -11,12 +11,17 @@ from pyspark.sql import Column, DataFrame, Window, functions as F
 
 from chipguard.llm.texts import id_and_text
 
+#: Words in a shingle, and the share of hashes that is kept: short shingles and a large share give texts
+#: of a few words hashes below the threshold too.
+SHINGLE, ONE_IN = 3, 2
 
-def with_sketch(df: DataFrame, text: str, out: str, shingle: int = 5, one_in: int = 4) -> DataFrame:
+
+def with_sketch(df: DataFrame, text: str, out: str, shingle: int = SHINGLE, one_in: int = ONE_IN) -> DataFrame:
     """Adds `out`: the sorted distinct hashes of word shingles in the lowest `one_in`-th part of all values.
 
     Words are lower-cased and end at white space; a text of fewer than `shingle` words is one
-    shingle. The smallest hash is always kept, so only an empty text has an empty sketch.
+    shingle. A text with no hash in that part keeps its smallest one, which tells it apart from
+    other texts but isn't evidence of overlap with longer ones. Only an empty text has an empty sketch.
     """
     # Each step is a column of its own, as an expression inside a lambda would run once per element.
     words = F.split(F.translate(F.lower(text), "\t\n\r", "   "), " ")
@@ -24,11 +29,13 @@ def with_sketch(df: DataFrame, text: str, out: str, shingle: int = 5, one_in: in
     count = F.greatest(F.size(hashed) - shingle + 1, F.lit(1))
     row = F.arrays_zip(*[F.slice(hashed, i + 1, count).alias(f"w{i}") for i in range(shingle)])
     limit = (1 << 64) // one_in - (1 << 63)
-    kept = F.array_sort(F.array_distinct(F.concat(F.filter(all_hashes, lambda h: h < limit), F.array(F.array_min(all_hashes)))))
+    low = F.array_sort(F.array_distinct(F.filter(all_hashes, lambda h: h < limit)))
     return (df.withColumn("_hashed", F.transform(words, lambda w: F.xxhash64(w)))
             .withColumn("_shingles", F.transform(row, lambda z: F.xxhash64(z)))
-            .withColumn(out, F.when(F.length(text) == 0, F.array().cast("array<bigint>")).otherwise(kept))
-            .drop("_hashed", "_shingles"))
+            .withColumn("_low", low)
+            .withColumn(out, F.when(F.length(text) == 0, F.array().cast("array<bigint>"))
+                        .when(F.size("_low") == 0, F.array(F.array_min(all_hashes))).otherwise(F.col("_low")))
+            .drop("_hashed", "_shingles", "_low"))
 
 
 def containment(of: Column, inside: Column) -> Column:
@@ -42,7 +49,7 @@ def as_text(sketch: Column) -> Column:
     return F.array_join(F.transform(sketch, lambda h: F.lower(F.lpad(F.hex(h), 16, "0"))), "")
 
 
-#: At most about so many ranges, so that the list of them can be sent to every executor.
+#: At most about twice so many ranges, so that the list of them can be sent to every executor.
 MAX_RANGES = 100_000
 
 
@@ -51,10 +58,19 @@ def in_ranges(rows: DataFrame, docs_per_range: int = 256) -> DataFrame:
 
     Adds `_range` and `_copy`. Each range also gets a copy of the first document, in
     descending order, of the range below it; the least range gets that of the greatest.
+
+    Ids are first cut into cells of equal width, then each cell between its own least and
+    greatest id into as many ranges as its documents need. So ids in distant clusters spread too.
     """
     low, high, n = rows.agg(F.min("doc_id"), F.max("doc_id"), F.count("doc_id")).first()
-    width = max(1, max(docs_per_range, n // MAX_RANGES) * (high - low + 1) // n) if n else 1
-    ranged = rows.withColumn("_range", F.floor((F.col("doc_id") - F.lit(low or 0)) / width)).withColumn("_copy", F.lit(False))
+    held = max(docs_per_range, (n or 0) // MAX_RANGES)
+    width = max(1, held * (high - low + 1) // n) if n else 1
+    celled = rows.withColumn("_cell", F.floor((F.col("doc_id") - F.lit(low or 0)) / width))
+    cells = (celled.where("doc_id is not null").groupBy("_cell").agg(F.min("doc_id").alias("_first"), F.max("doc_id").alias("_last"), F.count("*").alias("_n"))
+             .select("_cell", "_first", F.greatest(F.lit(1), F.ceil((F.col("_last") - F.col("_first") + 1) * held / F.col("_n"))).alias("_width")))
+    ranged = (celled.join(F.broadcast(cells), "_cell", "left")
+              .withColumn("_range", F.struct("_cell", F.floor((F.col("doc_id") - F.col("_first")) / F.col("_width")).alias("part")))
+              .select(*rows.columns, "_range", F.lit(False).alias("_copy")))
     tops = ranged.where("doc_id is not null").groupBy("_range").agg(F.max("doc_id").alias("doc_id"))
     order = Window.orderBy("_range")
     above = tops.select("doc_id", F.coalesce(F.lead("_range").over(order), F.min("_range").over(
@@ -62,7 +78,7 @@ def in_ranges(rows: DataFrame, docs_per_range: int = 256) -> DataFrame:
     return ranged.unionByName(rows.join(F.broadcast(above), "doc_id").withColumn("_copy", F.lit(True)))
 
 
-def fingerprint_with_edits(docs: DataFrame, shingle: int = 5, one_in: int = 4) -> DataFrame:
+def fingerprint_with_edits(docs: DataFrame, shingle: int = SHINGLE, one_in: int = ONE_IN) -> DataFrame:
     """How stable and how distinctive the sketches of a table are.
 
     Every text is edited: its last third is replaced by the start of the next
@@ -78,13 +94,14 @@ def fingerprint_with_edits(docs: DataFrame, shingle: int = 5, one_in: int = 4) -
     rows, and other columns are ignored. `doc_id` must be a number.
     """
     follow = Window.partitionBy("_range").orderBy("_copy", F.desc("doc_id"), "text")
-    rows = (with_sketch(in_ranges(id_and_text(docs)), "text", "sketch", shingle, one_in)
-            .select("*", *[F.lead(c).over(follow).alias(f"next_{c}") for c in ("text", "sketch")]).where(~F.col("_copy")))
+    # Sketches are made after the texts have moved: hashes don't compress, and making them again is cheaper.
+    rows = (in_ranges(id_and_text(docs)).withColumn("next", F.coalesce(F.lead("text").over(follow), F.lit("")))
+            .where(~F.col("_copy")))
     n = F.length("text")
     third = F.floor(n / 3).cast("int")
-    edited = rows.withColumn("edited", F.concat(
-        F.substring("text", F.lit(1), n - third), F.substring(F.coalesce("next_text", F.lit("")), F.lit(1), third)))
-    return with_sketch(edited, "edited", "edited_sketch", shingle, one_in).select(
-        "doc_id", "text", "edited", "sketch", "edited_sketch",
-        containment(F.col("sketch"), F.col("edited_sketch")).alias("near_edited"),
-        containment(F.col("sketch"), F.coalesce("next_sketch", F.array().cast("array<bigint>"))).alias("near_next"))
+    rows = rows.withColumn("edited", F.concat(F.substring("text", F.lit(1), n - third), F.substring("next", F.lit(1), third)))
+    for text, out in (("text", "sketch"), ("edited", "edited_sketch"), ("next", "next_sketch")):
+        rows = with_sketch(rows, text, out, shingle, one_in)
+    return rows.select("doc_id", "text", "edited", "sketch", "edited_sketch",
+                       containment(F.col("sketch"), F.col("edited_sketch")).alias("near_edited"),
+                       containment(F.col("sketch"), F.col("next_sketch")).alias("near_next"))
