@@ -251,6 +251,19 @@ def control_limits_phase1(spark: SparkSession, root: str) -> DataFrame:
     return control_limits(read_raw(spark, root), CFG)
 
 
+def control_chart_phase2(spark: SparkSession, root: str) -> DataFrame:
+    """Where the delivered CSV files break the run rules under the control limits of the landing log."""
+    from chipguard.operators.control_chart import control_signals
+    ws = new_workspace(spark, "control_chart_phase2")
+    delivered = _ingest.ingest_lines(spark, read_lines(spark, root), f"{ws}/landing", f"{ws}/quarantine").landing
+    return control_signals(_refresh.merge_deliveries(delivered), control_limits_phase1(spark, root), cfg=CFG)
+
+
+def measurement_variance_study(spark: SparkSession, root: str) -> DataFrame:
+    from chipguard.operators.variance import variance_study
+    return variance_study(read_raw(spark, root), CFG)
+
+
 def flag_threshold_tuning(spark: SparkSession, root: str) -> DataFrame:
     from chipguard.operators.tuning import threshold_grid
     return threshold_grid(read_raw(spark, root), CFG)

@@ -137,6 +137,40 @@ def test_folders_that_no_reader_needs_are_listed(spark):
     assert store.read().count() == 2
 
 
+def test_undo_restores_the_state_before_the_latest_run(spark):
+    def content(df):
+        return sorted(tuple(r) for r in df.collect())
+
+    def facts(voltage, day):
+        return facts_of(spark, series_rows([voltage] * 3, start=dt.datetime(2026, 6, day, 8)))
+
+    path = fresh("store-") + "/facts"
+    store = FactStore(spark, path)
+    store.adopt(facts(4, 1))
+    first = store.upsert(facts(5, 1)).run_id
+    before = content(store.read())
+    second = store.upsert(facts(6, 1).unionByName(facts(6, 2))).run_id
+    reader, during = store.read(), content(store.read())
+    opened = dt.datetime.now(dt.timezone.utc)
+    time.sleep(0.05)
+    with pytest.raises(ValueError, match="not the latest"):
+        store.undo(first)
+    store.undo(second)
+    store.undo(second)
+    assert content(store.read()) == before != during
+    # What a reader opened before the undo stays; afterwards it goes.
+    store.remove_unneeded(opened)
+    assert content(reader) == during
+    time.sleep(0.05)
+    assert FactStore(spark, path).remove_unneeded(dt.datetime.now(dt.timezone.utc)) == []
+    removed = store.remove_unneeded(dt.datetime.now(dt.timezone.utc))
+    assert any(second in f for f in removed) and content(store.read()) == before
+    with pytest.raises(ValueError, match="has been removed"):
+        store.undo(first)
+    store.upsert(facts(7, 2))
+    assert len(content(store.read())) == 2
+
+
 def test_rounding_tie_and_daylight_saving(spark):
     r = facts_of(spark, series_rows([5.000, 5.001])).collect()[0]
     assert str(r.avg_voltage) == "5.001"

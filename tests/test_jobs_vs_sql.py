@@ -2,7 +2,7 @@
 
 import pytest
 
-from chipguard.operators import disconnects, facts, investigations, production, quality, runs, scoring
+from chipguard.operators import disconnects, facts, investigations, production, quality, runs, scoring, variance
 from chipguard.plans import jobs, reports
 from tests.oracle import assert_same
 
@@ -50,6 +50,7 @@ CASES = {
     "disconnect_extent": (jobs.disconnect_extent, disconnects.DISCONNECT_EXTENT_SQL, ()),
     "machine_utilisation": (jobs.machine_utilisation, production.MACHINE_UTILISATION_SQL, ()),
     "part_average_testing": (jobs.part_average_testing, production.PART_AVERAGE_TESTING_SQL, ()),
+    "measurement_variance_study": (jobs.measurement_variance_study, variance.VARIANCE_STUDY_SQL, ()),
 }
 
 
