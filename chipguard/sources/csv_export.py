@@ -20,11 +20,14 @@ _CSV_OPTIONS = {"header": "true", "quote": '"', "escape": '"', "nullValue": "",
                 "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false"}
 
 
-def export_csv(raw: DataFrame, path: str) -> None:
-    """Write every landing row, repeats included, as headed CSV files."""
+def export_csv(raw: DataFrame, path: str, file_rows: int = 1_000_000) -> None:
+    """Write every landing row, repeats included, as headed CSV files of at most `file_rows` rows.
+
+    Quoted text may hold line breaks, so one task reads a whole file back.
+    """
     out = raw.select(*[F.col(f.name).cast("string").alias(f.name) if f.dataType != T.StringType()
                        else F.col(f.name) for f in RAW_SCHEMA.fields])
-    out.write.mode("overwrite").options(**_CSV_OPTIONS).csv(path)
+    out.write.mode("overwrite").option("maxRecordsPerFile", file_rows).options(**_CSV_OPTIONS).csv(path)
 
 
 def read_csv_export(spark: SparkSession, path: str) -> DataFrame:

@@ -23,6 +23,13 @@ def test_export_keeps_blanks_quotes_commas_and_line_breaks(spark):
     assert sorted(map(tuple, read_csv_export(spark, path).collect())) == sorted(rows)
 
 
+def test_export_bounds_the_rows_of_a_file(spark):
+    path = new_workspace(spark, "export-test") + "/csv"
+    export_csv(frame(spark, series_rows([5.0] * 9)).coalesce(1), path, file_rows=4)
+    assert len(spark.read.text(path).inputFiles()) == 3
+    assert read_csv_export(spark, path).count() == 9
+
+
 def test_exported_landing_log_reads_back_row_for_row(spark, sf0001):
     from chipguard.sources.csv_lines import null_token
     from chipguard.sources.tables import read_raw
