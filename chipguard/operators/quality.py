@@ -76,9 +76,15 @@ def exact_quantiles(df: DataFrame, measures: list[str], shares: dict[str, float]
     return placed.groupBy("measure").agg(*[quantile(share).alias(name) for name, share in shares.items()])
 
 
-def distinct_rows(raw: DataFrame) -> DataFrame:
-    """Distinct landing rows (all 13 columns, NULL matching NULL) with their copies."""
-    return raw.groupBy(*RAW_COLUMNS).agg(F.count(F.lit(1)).alias("copies"))
+def distinct_rows(raw: DataFrame, rows_per_task: int = 250_000) -> DataFrame:
+    """Distinct landing rows (all 13 columns, NULL matching NULL) with their copies.
+
+    Copies are rare, so a task holds nearly every row that it reads. The rows are dealt over as
+    many tasks as keep each at about `rows_per_task`, before any are compared.
+    """
+    tasks = max(1, -(-raw.count() // rows_per_task))
+    exact = [c for c, kind in raw.select(*RAW_COLUMNS).dtypes if kind not in ("float", "double")]
+    return raw.repartition(tasks, *exact).groupBy(*RAW_COLUMNS).agg(F.count(F.lit(1)).alias("copies"))
 
 
 def duplicate_readings(raw: DataFrame) -> DataFrame:
