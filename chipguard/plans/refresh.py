@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame, SparkSession, functions as F
 from chipguard.config import DEFAULT_CONFIG, SpcConfig
 from chipguard.functions.cleaning import parse_timestamp
 from chipguard.functions.keys import bucket_start, metric_pk
-from chipguard.operators.facts import minute_facts
+from chipguard.operators.facts import FACT_INPUT_COLUMNS, minute_facts
 from chipguard.operators.scoring import score_readings
 from chipguard.schemas import MEASURES, RAW_SCHEMA
 from chipguard.sources.fact_store import FactStore, UpsertReport, _Fs
@@ -56,7 +56,7 @@ def backfill_by_date(spark: SparkSession, raw: DataFrame, store: FactStore, stat
     """Upsert minute facts one reading date at a time, oldest first.
 
     Readings are scored once over the whole log, so a reading near a date
-    boundary sees its true neighbours, and the scored readings are written
+    boundary sees its true neighbours, and what the facts need of the scored readings is written
     partitioned by date under `state_path`. Each date's facts then come from
     its own partition. `done/<date>` marks each finished date; a rerun
     skips them and continues with the first date not done. Scores and marks lie
@@ -69,7 +69,7 @@ def backfill_by_date(spark: SparkSession, raw: DataFrame, store: FactStore, stat
     scored_path = f"{state_path}/scored"
     done_path = f"{state_path}/done"
     if not fs.exists(f"{scored_path}/_SUCCESS"):
-        scored = score_readings(raw, cfg).withColumn("reading_date", F.to_date("timestamp"))
+        scored = score_readings(raw, cfg).select(*FACT_INPUT_COLUMNS, F.to_date("timestamp").alias("reading_date"))
         (scored.repartitionByRange("reading_date", "machine_id", "timestamp")
          .write.mode("overwrite").partitionBy("reading_date").parquet(scored_path))
     done = [n for n in fs.list_names(done_path) if ".tmp-" not in n]

@@ -1,13 +1,14 @@
 """Minute facts and upserts into the date-partitioned store."""
 
 import datetime as dt
+import os
 import shutil
 import tempfile
 import time
 
 import pytest
 
-from chipguard.operators.facts import facts_unchecked, fact_violations, minute_facts
+from chipguard.operators.facts import FACT_INPUT_COLUMNS, facts_unchecked, fact_violations, minute_facts
 from chipguard.operators.scoring import score_readings
 from chipguard.plans import refresh, reports
 from chipguard.sources.fact_store import FactStore
@@ -257,3 +258,10 @@ def test_backfill_loads_another_log_with_the_same_state_folder(spark):
     assert refresh.backfill_by_date(spark, first, store, state) == []
     assert refresh.backfill_by_date(spark, second, store, state) == ["2026-06-01"]
     assert {r.machine_id for r in store.read().collect()} == {"M-1", "M-2"}
+
+
+def test_backfill_keeps_only_what_facts_need(spark):
+    state = fresh("backfill-")
+    refresh.backfill_by_date(spark, frame(spark, series_rows([5.0] * 3)), FactStore(spark, fresh("store-") + "/facts"), state)
+    [scored] = [f"{folder}/scored" for folder, names, _ in os.walk(state) if "scored" in names]
+    assert set(spark.read.parquet(scored).columns) == {*FACT_INPUT_COLUMNS, "reading_date"}
