@@ -58,3 +58,8 @@ def test_rebuilt_history_counts_distinct_readings(spark, sf0001):
     log = merge_deliveries(read_raw(spark, sf0001), read_raw(spark, sf0001, "late_raw_logs"), lines)
     assert facts.agg({"total_raw_points": "sum"}).first()[0] == log.count()
     assert facts.count() == facts.select("metric_pk").distinct().count() > 0
+
+
+def test_joint_faults_are_judged_without_moving_the_readings(spark):
+    found = joint_signal_faults(frame(spark, series_rows([5.0, 5.1, 5.2] * 5)))
+    assert "rightHint=(strategy=broadcast)" in found._jdf.queryExecution().optimizedPlan().toString()
