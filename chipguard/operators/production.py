@@ -71,7 +71,7 @@ def part_average_testing(raw: DataFrame, spread: float = 6.0, cfg: SpcConfig = D
     A measure whose quartiles are equal has no limits. Rows delivered twice count once.
     """
     unit = Window.partitionBy("lot_id", "wafer_id_unit_id")
-    passed = (distinct_rows(raw).where("wafer_id_unit_id is not null")
+    passed = (distinct_rows(raw.where("wafer_id_unit_id is not null"), together=["lot_id", "wafer_id_unit_id"])
               .select("lot_id", "wafer_id_unit_id", "pass_fail", *[clean_measure(m, cfg.sentinel).alias(m) for m in MEASURES])
               .withColumn("passes", F.count_if(F.col("pass_fail") == "PASS").over(unit))
               .withColumn("fails", F.count_if(F.col("pass_fail") == "FAIL").over(unit)).where("passes > 0 and fails = 0"))
@@ -81,7 +81,8 @@ def part_average_testing(raw: DataFrame, spread: float = 6.0, cfg: SpcConfig = D
     reach = spread * (F.col("p75") - F.col("p25")) / 1.35
     limits = grouped_quantiles(values, ["lot_id", "measure"], "value", {"p25": 0.25, "p50": 0.5, "p75": 0.75}).where("p75 > p25").select(
         F.col("lot_id").alias("lot"), F.col("measure").alias("of"), (F.col("p50") - reach).alias("lower_limit"), (F.col("p50") + reach).alias("upper_limit"))
-    judged = values.join(limits, F.col("lot_id").eqNullSafe(F.col("lot")) & (F.col("measure") == F.col("of")))
+    # The limits have at most three rows for each lot, so they go to the readings.
+    judged = values.join(F.broadcast(limits), F.col("lot_id").eqNullSafe(F.col("lot")) & (F.col("measure") == F.col("of")))
     return judged.groupBy("lot_id", "wafer_id_unit_id", "measure").agg(
         F.count("*").alias("readings"),
         F.count_if((F.col("value") < F.col("lower_limit")) | (F.col("value") > F.col("upper_limit"))).alias("outliers"),

@@ -76,15 +76,18 @@ def exact_quantiles(df: DataFrame, measures: list[str], shares: dict[str, float]
     return placed.groupBy("measure").agg(*[quantile(share).alias(name) for name, share in shares.items()])
 
 
-def distinct_rows(raw: DataFrame, rows_per_task: int = 250_000) -> DataFrame:
+def distinct_rows(raw: DataFrame, rows_per_task: int = 250_000, together: list[str] | None = None) -> DataFrame:
     """Distinct landing rows (all 13 columns, NULL matching NULL) with their copies.
 
     Copies are rare, so a task holds nearly every row that it reads. The rows are dealt over as
-    many tasks as keep each at about `rows_per_task`, before any are compared.
+    many tasks as keep each at about `rows_per_task`, before any are compared. Rows that are equal in the
+    columns `together` share a task, so that later steps by these columns need not move them again. Such
+    columns must follow from the landing columns; those that are not among them are kept.
     """
     tasks = max(1, -(-raw.count() // rows_per_task))
     exact = [c for c, kind in raw.select(*RAW_COLUMNS).dtypes if kind not in ("float", "double")]
-    return raw.repartition(tasks, *exact).groupBy(*RAW_COLUMNS).agg(F.count(F.lit(1)).alias("copies"))
+    return raw.repartition(tasks, *(together or exact)).groupBy(
+        *RAW_COLUMNS, *[c for c in together or [] if c not in RAW_COLUMNS]).agg(F.count(F.lit(1)).alias("copies"))
 
 
 def duplicate_readings(raw: DataFrame) -> DataFrame:

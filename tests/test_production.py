@@ -1,9 +1,11 @@
 """Machine use and outlying units on small logs made up for the test."""
 
 import datetime as dt
+from functools import partial
 
 import pytest
 
+from chipguard.operators import production
 from chipguard.operators.production import machine_utilisation, part_average_testing
 from tests.rows import frame, series_rows
 
@@ -33,3 +35,12 @@ def test_outlying_units_are_judged_by_their_own_lot(spark):
         ("L1", "WAF-040", "voltage", 1, 1, 6.5)]
     assert found[0].lower_limit < 5.0 < found[0].upper_limit < 6.5
     assert part_average_testing(frame(spark, [])).count() == 0
+
+
+def test_readings_move_once_to_their_unit(spark, monkeypatch):
+    monkeypatch.setattr(production, "distinct_rows", partial(production.distinct_rows, rows_per_task=10))
+    found = part_average_testing(frame(spark, series_rows([5.0 + 0.01 * (i % 7) for i in range(40)])))
+    plan = found._jdf.queryExecution().executedPlan().toString()
+    # The limits go to the readings, and units are told apart and judged where their copies were counted.
+    moves = [line for line in plan.splitlines() if "Exchange" in line and "wafer_id_unit_id" in line]
+    assert "SortMergeJoin" not in plan and moves and all("REPARTITION_BY_NUM" in line for line in moves)
