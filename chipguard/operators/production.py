@@ -9,6 +9,8 @@ from chipguard.functions.cleaning import clean_measure, parse_timestamp
 from chipguard.operators.quality import distinct_rows
 from chipguard.schemas import MEASURES
 
+#: So many pieces of tests are sorted in one task, about.
+TESTS_PER_TASK = 250_000
 SECOND = 1_000_000
 HOUR, DAY = 3600 * SECOND, 86400 * SECOND
 
@@ -30,10 +32,11 @@ def machine_utilisation(raw: DataFrame) -> DataFrame:
     def tests(rows: DataFrame) -> DataFrame:
         return rows.where("test_duration_ms > 0").select("machine_id", start.alias("start"), (start + F.col("test_duration_ms") * 1000).alias("end"))
 
-    first, last = tests(raw).agg(F.min("start"), F.max("end")).first()
+    first, last, count = tests(raw).agg(F.min("start"), F.max("end"), F.count("*")).first()
     hour_of = [F.col(c) - F.pmod(F.col(c) - late, F.lit(HOUR)) - late for c, late in (("start", 0), ("end", 1))]
     cut = (tests(distinct_rows(raw)).withColumn("hour", F.explode(F.sequence(*hour_of, F.lit(HOUR).cast("long"))))
-           .select("machine_id", "hour", F.greatest("start", "hour").alias("start"), F.least("end", F.col("hour") + HOUR).alias("end")))
+           .select("machine_id", "hour", F.greatest("start", "hour").alias("start"), F.least("end", F.col("hour") + HOUR).alias("end"))
+           .repartition(max(1, -(-count // TESTS_PER_TASK)), "machine_id", "hour"))
     before = Window.partitionBy("machine_id", "hour").orderBy("start", "end").rowsBetween(Window.unboundedPreceding, -1)
     day = F.col("hour") - F.pmod("hour", F.lit(DAY))
     days = (cut.withColumn("free_from", F.greatest("start", F.max("end").over(before)))

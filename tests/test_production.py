@@ -44,3 +44,10 @@ def test_readings_move_once_to_their_unit(spark, monkeypatch):
     # The limits go to the readings, and units are told apart and judged where their copies were counted.
     moves = [line for line in plan.splitlines() if "Exchange" in line and "wafer_id_unit_id" in line]
     assert "SortMergeJoin" not in plan and moves and all("REPARTITION_BY_NUM" in line for line in moves)
+
+
+def test_more_tests_are_sorted_in_more_tasks(spark, monkeypatch):
+    monkeypatch.setattr(production, "TESTS_PER_TASK", 10)
+    found = machine_utilisation(frame(spark, series_rows([5.0] * 95)))
+    plan = found._jdf.queryExecution().executedPlan().toString()
+    assert [line for line in plan.splitlines() if "hashpartitioning(machine_id" in line and ", 10), REPARTITION_BY_NUM" in line]
