@@ -7,12 +7,22 @@ from pyspark.sql import DataFrame, Window, functions as F
 from chipguard.config import DEFAULT_CONFIG, SpcConfig
 from chipguard.operators.quality import distinct_rows
 from chipguard.operators.scoring import SCORED_SQL_TEMPLATE, score_readings
-from chipguard.schemas import MEASURES
+from chipguard.schemas import MEASURES, SERIES_KEY
 
 #: Each source of variation with the column that tells its groups apart, within those of the sources before it.
 SOURCES = {"machine": "machine_id", "channel": "channel_id", "unit": "wafer_id_unit_id"}
 
 
+def unit_sums(scored: DataFrame) -> DataFrame:
+    """Count, total and sum of squares of each unit's values, one row per measure that has any.
+
+    One row per unit moves, with all its measures, and is then taken apart.
+    """
+    sums = scored.groupBy(*SOURCES.values()).agg(*[F.struct(
+        F.lit(m).alias("measure"), F.count(m).alias("n"), F.sum(m).alias("total"), (F.var_pop(m) * F.count(m)).alias("squares")).alias(m) for m in MEASURES])
+    return sums.select(*SOURCES.values(), F.inline(F.array(*MEASURES))).where("n > 0")
+
+
 def variance_study(raw: DataFrame, cfg: SpcConfig = DEFAULT_CONFIG) -> DataFrame:
     """A nested analysis of variance of each measure.
 
@@ -21,11 +31,11 @@ def variance_study(raw: DataFrame, cfg: SpcConfig = DEFAULT_CONFIG) -> DataFrame
     all readings, so that the sums add up to the measure's total. `f_ratio` compares a source with
     the next finer one. A measure without any value gives no rows.
     """
-    scored = score_readings(distinct_rows(raw), cfg).where("is_noise = 0 and wafer_id_unit_id is not null")
+    # Neighbouring readings have much in common, so they are smaller to move when they lie together.
+    minutes = raw.withColumn("minute", F.hash(F.substring("timestamp", 1, 16)))
+    scored = score_readings(distinct_rows(minutes, together=[*SERIES_KEY, "minute"]), cfg).where("is_noise = 0 and wafer_id_unit_id is not null")
     keys = ["measure", *SOURCES.values()]
-    values = scored.select(*SOURCES.values(), F.inline(F.array(*[F.struct(F.lit(m).alias("measure"), F.col(m).alias("x")) for m in MEASURES])))
-    units = (values.where("x is not null").groupBy(*keys)
-             .agg(F.count("x").alias("n"), F.sum("x").alias("total"), (F.var_pop("x") * F.count("x")).alias("squares")).checkpoint())
+    units = unit_sums(scored).checkpoint()
     parts = [units.groupBy("measure").agg(F.sum("squares").alias("sum_squares"), (F.sum("n") - F.count("*")).alias("df"))
              .withColumn("source", F.lit("repeat"))]
     fine = units
